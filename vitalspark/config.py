@@ -46,6 +46,10 @@ class SeriesSpec:
     order: tuple[str, ...] = SERIES_ORDER
     chunk_rows: int = 16384
     bucket_seconds: int = 3600
+    # Buckets summed together before the per-series prefix sum, so that the
+    # offset table of one very long series is 24 times smaller than its
+    # bucket table.
+    buckets_per_group: int = 24
 
 
 @dataclass(frozen=True)
