@@ -45,14 +45,16 @@ def number_series(
     """Append ``seq``, the 0-based position of each row in its series.
 
     Rows are ordered by ``spec.order`` ascending with NULLs first; the first
-    order column must be a timestamp unless ``bounded`` is set.  Rows tied in
+    order column must be a timestamp unless ``bounded`` is set, and later
+    order columns the input lacks are skipped.  Rows tied in
     every order column get consecutive positions in an arbitrary order.
 
     With ``bounded=True`` each series is numbered by one window; use it only
     where a series is small by construction (the readings of one request).
     """
     keys = list(spec.keys)
-    ordering = [F.col(c).asc_nulls_first() for c in spec.order]
+    # Optional order columns the input lacks are skipped.
+    ordering = [F.col(c).asc_nulls_first() for c in spec.order if c in df.columns or c == spec.order[0]]
     if bounded:
         w = Window.partitionBy(*keys).orderBy(*ordering)
         return df.withColumn(SEQ, F.row_number().over(w) - F.lit(1))
