@@ -9,6 +9,8 @@ folder below the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +66,23 @@ NUMBERED_COLUMNS = ["patient_id", SEQ, "timestamp", *VITALS, "motion_vibration",
 CLEANED = [f"{v}_cleaned" for v in VITALS]
 
 
+SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
+
+
+def reference_sql() -> dict[str, str]:
+    """DuckDB SQL stating the result of each query that SQL can state.
+
+    Each ``sql/{name}.sql`` runs over the tables registered as views under
+    their names and is used as an independent check of the Spark query.
+    """
+    out = {}
+    for f in sorted(os.listdir(SQL_DIR)):
+        if f.endswith(".sql"):
+            with open(os.path.join(SQL_DIR, f)) as fh:
+                out[f[:-4]] = fh.read()
+    return out
+
+
 # --- loading --------------------------------------------------------------
 
 

@@ -41,16 +41,16 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/vitalspark/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from there.
-
-    Cuts the lineage (and the plan) at a stage boundary, so a lost executor
-    recomputes at most one stage and later operators that read the result
-    twice do not repeat the work before it.  The checkpoint keeps the
-    partitioning, so an operator on the same keys does not shuffle again.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage (and the plan) at a stage boundary: a lost executor
+    recomputes at most the stage since the last written table, and later
+    operators that read the result twice do not repeat the work before it.
+    The table is written once, columnar and compressed, which costs less
+    than an RDD checkpoint (row serialization, and a second computation when
+    nothing is cached).
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(checkpoint_dir(spark))
-    return df.checkpoint(eager=True)
+    path = new_location(df.sparkSession, f"tmp-{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
