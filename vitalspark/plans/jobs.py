@@ -851,3 +851,23 @@ def q_stream_score(spark, data_dir, now=None, out=None):
     )
     q.awaitTermination()
     return read_stream_output(spark, f"{path}/out")
+
+
+def q_stream_score_history(spark, data_dir, now=None, out=None, watermark="10 minutes"):
+    """Run the stateful scoring stream (per-patient history, watermark) to completion."""
+    from vitalspark.streaming.scoring import stream_with_history
+
+    now = now or request_now(spark, data_dir)
+    path = _out(spark, out, "stream_history")
+    q = stream_with_history(
+        spark,
+        data_dir,
+        served_model(spark, data_dir),
+        f"{path}/predictions",
+        f"{path}/checkpoint",
+        now,
+        watermark,
+        file_glob="vital_requests.parquet",
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{path}/predictions")
