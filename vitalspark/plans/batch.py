@@ -45,10 +45,11 @@ def flag_and_clean(
 ) -> DataFrame:
     """Numbered readings plus the five flags and the four ``{v}_cleaned``.
 
-    With ``checkpoint`` the flagged and the cleaned rows are materialized.
+    With ``checkpoint`` the cleaned rows are materialized.
     """
+    # The flags are read twice (anchor summaries and rows); both reads reuse
+    # one shuffle, so only the cleaned result is written.
     flagged = home_rows(add_flags_framed(framed(numbered, REACH_BEFORE, REACH_AFTER, spec), spec, cfg))
-    flagged = materialize(flagged) if checkpoint else flagged
     out = interpolate_chunked(blank_flagged(flagged), spec).drop(CHUNK)
     return materialize(out) if checkpoint else out
 
