@@ -25,7 +25,7 @@ from vitalspark.operators.features import (
     prefer_cleaned,
     threshold_anomalies,
 )
-from vitalspark.operators.forest import add_scores, fit_forest, fit_scaler, params_frame, score_column
+from vitalspark.operators.forest import NODE_SCHEMA, add_scores, fit_forest, fit_scaler, params_frame, score_column
 from vitalspark.operators.quantiles import exact_quantile
 from vitalspark.operators.repair import clean_median, clean_remove, fill_gaps
 from vitalspark.operators.risk import (
@@ -46,7 +46,7 @@ from vitalspark.plans.batch import (
 )
 from vitalspark.plans.series import CHUNK, SEQ, chunked, elapsed_seconds, number_series
 from vitalspark.plans.service import format_predictions, score_batch_requests, score_single_requests, split_requests
-from vitalspark.session import new_location
+from vitalspark.session import materialize, new_location
 from vitalspark.sources import model_store
 from vitalspark.sources.exports import parse_export_lines
 from vitalspark.sources.messages import parse_messages, validate_readings
@@ -304,45 +304,64 @@ def q_threshold_anomalies(spark, data_dir):
 # --- model --------------------------------------------------------------------------
 
 
+def _normal(feats):
+    return feats.where(F.col("scenario") == F.lit(NORMAL_SCENARIO))
+
+
 def _training(spark, data_dir, mode="fit"):
-    feats = _features(spark, data_dir).where(F.col("scenario") == F.lit(NORMAL_SCENARIO))
-    return impute_chunked(feats, mode=mode).drop(CHUNK)
+    return impute_chunked(_normal(_features(spark, data_dir)), mode=mode).drop(CHUNK)
 
 
 def q_scale_features(spark, data_dir):
     return fit_scaler(_training(spark, data_dir), DEFAULT_FEATURES.names())
 
 
-def _scaled_training(spark, data_dir, scaler_rows):
-    means = [r["mean"] for r in scaler_rows]
-    scales = [r["scale"] for r in scaler_rows]
+def _scaled(training, scaler_rows):
     x = F.array(
         *[
-            F.coalesce((F.element_at("features", i + 1) - F.lit(m)) / F.lit(s), F.lit(0.0))
-            for i, (m, s) in enumerate(zip(means, scales))
+            F.coalesce((F.element_at("features", i + 1) - F.lit(r["mean"])) / F.lit(r["scale"]), F.lit(0.0))
+            for i, r in enumerate(scaler_rows)
         ]
     )
-    return _training(spark, data_dir).select("patient_id", SEQ, x.alias("x"))
+    return training.select("patient_id", SEQ, x.alias("x"))
 
 
-def fit_model(spark, data_dir, version="fitted", contamination=0.1, smoothing_window=None):
-    """Fit scaler, forest and threshold on the normal cohort; returns the three tables."""
-    scaler = fit_scaler(_training(spark, data_dir), DEFAULT_FEATURES.names()).orderBy("position")
+def fit_models(spark, feats, versions):
+    """Fit scaler and forest once on the normal cohort of featurized rows.
+
+    ``versions`` maps a version name to ``(contamination, smoothing_window)``;
+    the same seed and rows give the same trees, so versions differ only in
+    their thresholds, each an exact quantile of the training scores.
+    Returns ``{version: (nodes, scaler, params)}``.
+    """
+    normal = _normal(feats)
+    training = materialize(impute_chunked(normal, mode="fit").drop(CHUNK), "training")
+    scaler = fit_scaler(training, DEFAULT_FEATURES.names()).orderBy("position")
     scaler_rows = scaler.collect()
-    training = _scaled_training(spark, data_dir, scaler_rows)
+    x = _scaled(training, scaler_rows)
     n = training.count()
-    nodes = fit_forest(training, n)
-    v = F.lit(version).alias("model_version")
-    node_rows = nodes.collect()
-    nodes_df = spark.createDataFrame(node_rows, nodes.schema).select(v, "*")
-    scaler_df = spark.createDataFrame(scaler_rows, scaler.schema).select(v, "*")
-    psi = min(256, n)
-    provisional = params_frame(spark, version, DEFAULT_FEATURES.window, contamination, 0.0, _cfg(), psi, smoothing_window)
-    m = model_store.load_model(nodes_df, scaler_df, provisional, version)
-    scores = _training(spark, data_dir, "score").select(score_column(m).alias("s"))
-    threshold, _ = exact_quantile(scores, "s", contamination)
-    params = params_frame(spark, version, DEFAULT_FEATURES.window, contamination, threshold, _cfg(), psi, smoothing_window)
-    return nodes_df, scaler_df, params
+    node_rows = fit_forest(x, n).collect()
+    psi = min(_cfg().sample_size, n)
+    scored = impute_chunked(normal, mode="score").drop(CHUNK)
+    out = {}
+    scores = None
+    for version, (contamination, smoothing) in versions.items():
+        v = F.lit(version).alias("model_version")
+        nodes_df = spark.createDataFrame(node_rows, NODE_SCHEMA).select(v, "*")
+        scaler_df = spark.createDataFrame(scaler_rows, scaler.schema).select(v, "*")
+        if scores is None:
+            provisional = params_frame(spark, version, DEFAULT_FEATURES.window, contamination, 0.0, _cfg(), psi, smoothing)
+            m = model_store.load_model(nodes_df, scaler_df, provisional, version)
+            scores = materialize(scored.select(score_column(m).alias("s")), "training_scores")
+        threshold, _ = exact_quantile(scores, "s", contamination)
+        params = params_frame(spark, version, DEFAULT_FEATURES.window, contamination, threshold, _cfg(), psi, smoothing)
+        out[version] = (nodes_df, scaler_df, params)
+    return out
+
+
+def fit_model(spark, data_dir, version="fitted", contamination=0.1, smoothing_window=None):
+    """Fit scaler, forest and threshold on the normal cohort; returns the three tables."""
+    return fit_models(spark, _features(spark, data_dir), {version: (contamination, smoothing_window)})[version]
 
 
 def _cfg():
@@ -530,16 +549,16 @@ def q_score_with_model(spark, data_dir, version="v2", out=None):
 def q_train_and_score(spark, data_dir, out=None):
     """Fit v1 (contamination 0.10) and v2 (0.05, smoothing 30); save both prediction tables.
 
+    Features are built once; both versions share the fitted trees and scaler.
     Returns the v2 predictions with their model version.
     """
     path = _out(spark, out, "train_and_score")
-    nodes1, scaler1, params1 = fit_model(spark, data_dir, "v1", 0.10, None)
-    nodes2, scaler2, params2 = fit_model(spark, data_dir, "v2", 0.05, 30)
     feats = featurize(cleaned(spark, data_dir))
+    fitted = fit_models(spark, feats, {"v1": (0.10, None), "v2": (0.05, 30)})
     from vitalspark.operators.risk import risk_columns
 
     result = None
-    for version, (n, s, p) in {"v1": (nodes1, scaler1, params1), "v2": (nodes2, scaler2, params2)}.items():
+    for version, (n, s, p) in fitted.items():
         model_store.save_model_tables(n, s, p, f"{path}/model_{version}", version)
         m = model_store.load_model(n, s, p, version)
         preds = risk_columns(score_features(feats, m)).select(*SCORED_COLUMNS)
