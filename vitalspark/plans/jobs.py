@@ -25,13 +25,21 @@ from vitalspark.operators.features import (
     prefer_cleaned,
     threshold_anomalies,
 )
-from vitalspark.operators.forest import NODE_SCHEMA, add_scores, fit_forest, fit_scaler, params_frame, score_column
+from vitalspark.operators.forest import (
+    DEFAULT_FOREST,
+    NODE_SCHEMA,
+    fit_forest,
+    fit_scaler,
+    params_frame,
+    score_column,
+)
 from vitalspark.operators.quantiles import exact_quantile
 from vitalspark.operators.repair import clean_median, clean_remove, fill_gaps
 from vitalspark.operators.risk import (
     anomaly_component,
     combination_score,
     risk_level,
+    risk_columns,
     rolling_slope,
     trend_score,
     vital_severity,
@@ -58,7 +66,7 @@ from vitalspark.sources.readings import (
     write_by_patient,
     write_stage,
 )
-from vitalspark.streaming.scoring import read_stream_output, stream_single
+from vitalspark.streaming.scoring import read_stream_output, stream_single, stream_with_history
 
 KEY = ["patient_id", SEQ]
 READING_COLUMNS = [f.name for f in READING_SCHEMA.fields]
@@ -119,8 +127,6 @@ def scored(spark: SparkSession, data_dir: str, version: str = "v2", smooth: bool
     """
     m = model(spark, data_dir, version)
     s = score_features(featurize(cleaned(spark, data_dir)), m, smooth=smooth)
-    from vitalspark.operators.risk import risk_columns
-
     return risk_columns(s)
 
 
@@ -341,7 +347,7 @@ def fit_models(spark, feats, versions):
     x = _scaled(training, scaler_rows)
     n = training.count()
     node_rows = fit_forest(x, n).collect()
-    psi = min(_cfg().sample_size, n)
+    psi = min(DEFAULT_FOREST.sample_size, n)
     scored = impute_chunked(normal, mode="score").drop(CHUNK)
     out = {}
     scores = None
@@ -350,11 +356,11 @@ def fit_models(spark, feats, versions):
         nodes_df = spark.createDataFrame(node_rows, NODE_SCHEMA).select(v, "*")
         scaler_df = spark.createDataFrame(scaler_rows, scaler.schema).select(v, "*")
         if scores is None:
-            provisional = params_frame(spark, version, DEFAULT_FEATURES.window, contamination, 0.0, _cfg(), psi, smoothing)
+            provisional = params_frame(spark, version, DEFAULT_FEATURES.window, contamination, 0.0, DEFAULT_FOREST, psi, smoothing)
             m = model_store.load_model(nodes_df, scaler_df, provisional, version)
             scores = materialize(scored.select(score_column(m).alias("s")), "training_scores")
         threshold, _ = exact_quantile(scores, "s", contamination)
-        params = params_frame(spark, version, DEFAULT_FEATURES.window, contamination, threshold, _cfg(), psi, smoothing)
+        params = params_frame(spark, version, DEFAULT_FEATURES.window, contamination, threshold, DEFAULT_FOREST, psi, smoothing)
         out[version] = (nodes_df, scaler_df, params)
     return out
 
@@ -364,12 +370,6 @@ def fit_model(spark, data_dir, version="fitted", contamination=0.1, smoothing_wi
     return fit_models(spark, _features(spark, data_dir), {version: (contamination, smoothing_window)})[version]
 
 
-def _cfg():
-    from vitalspark.operators.forest import DEFAULT_FOREST
-
-    return DEFAULT_FOREST
-
-
 def q_fit_forest(spark, data_dir, out=None):
     """Fit a forest on the normal cohort and save its node, scaler and parameter tables."""
     nodes, scaler, params = fit_model(spark, data_dir)
@@ -555,7 +555,6 @@ def q_train_and_score(spark, data_dir, out=None):
     path = _out(spark, out, "train_and_score")
     feats = featurize(cleaned(spark, data_dir))
     fitted = fit_models(spark, feats, {"v1": (0.10, None), "v2": (0.05, 30)})
-    from vitalspark.operators.risk import risk_columns
 
     result = None
     for version, (n, s, p) in fitted.items():
@@ -874,8 +873,6 @@ def q_stream_score(spark, data_dir, now=None, out=None):
 
 def q_stream_score_history(spark, data_dir, now=None, out=None, watermark="10 minutes"):
     """Run the stateful scoring stream (per-patient history, watermark) to completion."""
-    from vitalspark.streaming.scoring import stream_with_history
-
     now = now or request_now(spark, data_dir)
     path = _out(spark, out, "stream_history")
     q = stream_with_history(

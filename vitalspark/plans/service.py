@@ -76,7 +76,8 @@ def format_predictions(df: DataFrame) -> DataFrame:
     )
 
 
-def _alerts(df: DataFrame, suppress_threshold: float) -> DataFrame:
+def with_alerts(df: DataFrame, suppress_threshold: float) -> DataFrame:
+    """Append ``should_alert`` and ``alert_reason``."""
     df = df.withColumn("should_alert", should_alert(suppress_threshold))
     return df.withColumn("alert_reason", alert_reason(df.columns))
 
@@ -103,7 +104,7 @@ def score_single(
     df = add_scores(df, model)
     df = df.withColumn("trend_score", F.lit(0.0))
     df = risk_columns(df, rcfg).withColumn("confidence", single_reading_confidence(df.columns, rcfg))
-    return _alerts(df, rcfg.suppress_threshold)
+    return with_alerts(df, rcfg.suppress_threshold)
 
 
 def score_batch_readings(
@@ -121,7 +122,7 @@ def score_batch_readings(
     numbered = number_series(accepted, REQUEST_SPEC, bounded=True)
     feats = featurize(numbered, REQUEST_SPEC, fcfg, rcfg, checkpoint=checkpoint)
     scored = score_features(feats, model, REQUEST_SPEC, fcfg, smooth=False, checkpoint=checkpoint)
-    return _alerts(risk_columns(scored, rcfg), rcfg.suppress_threshold)
+    return with_alerts(risk_columns(scored, rcfg), rcfg.suppress_threshold)
 
 
 def split_requests(requests: DataFrame, now) -> tuple[DataFrame, DataFrame, DataFrame]:
