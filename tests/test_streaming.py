@@ -60,7 +60,10 @@ def _run_history(spark, groups):
     for n, f in enumerate(files):
         for name in os.listdir(f):
             if name.endswith(".parquet"):
-                shutil.copy(os.path.join(f, name), os.path.join(flat, f"{n:03d}.parquet"))
+                target = os.path.join(flat, f"{n:03d}.parquet")
+                shutil.copy(os.path.join(f, name), target)
+                # The file source reads files in modification order.
+                os.utime(target, (1_700_000_000 + n, 1_700_000_000 + n))
     q = stream_with_history(spark, flat, _model(spark), f"{root}/out", f"{root}/ckpt", T)
     q.awaitTermination()
     return {(r.patient_id, r.timestamp): r for r in spark.read.parquet(f"{root}/out").collect()}
