@@ -124,17 +124,18 @@ def confidence_framed(df: DataFrame, spec: SeriesSpec, cfg: RiskConfig = DEFAULT
 
     k counts ``artifact_any`` over the last 60 rows (divided by 60 even near
     the start of a series); high is current motion above the threshold.
-    Rows framed with reach ``confidence_window - 1``.
+    k is a running count minus the running count 60 rows earlier, exact
+    for integers and O(1) per row.  Rows framed with reach
+    ``confidence_window - 1``.
     """
-    k = _recent_artifacts(df, spec, cfg)
-    return df.withColumn("confidence", _confidence(k, df.columns, cfg))
-
-
-def _recent_artifacts(df: DataFrame, spec: SeriesSpec, cfg: RiskConfig) -> Column:
     if "artifact_any" not in df.columns:
-        return F.lit(0.0)
-    w = in_chunk(list(spec.keys)).rowsBetween(-(cfg.confidence_window - 1), 0)
-    return F.sum(F.col("artifact_any").cast("double")).over(w)
+        return df.withColumn("confidence", _confidence(F.lit(0.0), df.columns, cfg))
+    keys = list(spec.keys)
+    past = Window.partitionBy(*keys, CHUNK).orderBy(SEQ).rowsBetween(Window.unboundedPreceding, 0)
+    df = df.withColumn("_art_run", F.sum(F.col("artifact_any").cast("long")).over(past))
+    earlier = F.coalesce(F.lag("_art_run", cfg.confidence_window).over(in_chunk(keys)), F.lit(0))
+    k = (F.col("_art_run") - earlier).cast("double")
+    return df.withColumn("confidence", _confidence(k, df.columns, cfg)).drop("_art_run")
 
 
 def _confidence(k: Column, columns, cfg: RiskConfig) -> Column:
