@@ -104,3 +104,16 @@ def test_smoothing_vector(spark):
     got = column(out, "is_anomaly")
     assert got[:29] == [True] * 29 and got[29] is False
     assert flags[0]
+
+
+@pytest.mark.parametrize("chunk", [31, 16384])
+def test_smoothing_matches_brute_force(spark, chunk):
+    rng = random.Random(9)
+    flags = [rng.random() < 0.45 for _ in range(200)]
+    rows = spark.createDataFrame([(1, i, f) for i, f in enumerate(flags)], "patient_id bigint, seq bigint, is_anomaly boolean")
+    got = column(smooth_flags(rows, 30, SeriesSpec(chunk_rows=chunk)), "is_anomaly")
+    want = []
+    for i, f in enumerate(flags):
+        frame = flags[max(0, i - 29) : i + 1]
+        want.append(sum(frame) / len(frame) > 0.5 if len(frame) >= 15 else f)
+    assert got == want

@@ -15,7 +15,7 @@ Shuffles of full rows, all keyed so that no patient lands in one task:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.config import VITALS, ArtifactConfig, FeatureConfig, RiskConfig, SeriesSpec
@@ -32,7 +32,7 @@ from vitalspark.operators.features import (
 from vitalspark.operators.forest import add_scores
 from vitalspark.operators.repair import blank_flagged, interpolate_chunked
 from vitalspark.operators.risk import DEFAULT_RISK, confidence_framed, risk_columns, slopes_framed
-from vitalspark.plans.series import CHUNK, DEFAULT_SPEC, SEQ, framed, home_rows, number_series, trailing, with_window
+from vitalspark.plans.series import CHUNK, DEFAULT_SPEC, SEQ, framed, home_rows, in_chunk, number_series, with_window
 from vitalspark.session import materialize
 from vitalspark.sources.model_store import ForestModel
 
@@ -92,17 +92,20 @@ def smooth_flags(df: DataFrame, window: int, spec: SeriesSpec = DEFAULT_SPEC) ->
     """Replace ``is_anomaly`` by "more than half of the last ``window`` flags".
 
     Rows with fewer than ``window // 2`` rows in the frame keep their flag.
+    The count of set flags is a running count minus the running count
+    ``window`` rows earlier, and "more than half" is ``2*set > rows``, all in
+    integers.
     """
 
     def smooth(f: DataFrame) -> DataFrame:
-        w = trailing(list(spec.keys), window)
-        flag = F.col("is_anomaly").cast("double")
-        count = F.count(F.lit(1)).over(w)
-        share = F.avg(flag).over(w)
-        return f.withColumn(
-            "is_anomaly",
-            F.when(count >= F.lit(window // 2), share > F.lit(0.5)).otherwise(F.col("is_anomaly")),
-        )
+        keys = list(spec.keys)
+        past = Window.partitionBy(*keys, CHUNK).orderBy(SEQ).rowsBetween(Window.unboundedPreceding, 0)
+        f = f.withColumn("_set_run", F.sum(F.col("is_anomaly").cast("long")).over(past))
+        earlier = F.coalesce(F.lag("_set_run", window).over(in_chunk(keys)), F.lit(0))
+        set_count = F.col("_set_run") - earlier
+        rows = F.least(F.col(SEQ) + F.lit(1), F.lit(window))
+        smoothed = F.when(rows >= F.lit(window // 2), F.lit(2) * set_count > rows).otherwise(F.col("is_anomaly"))
+        return f.withColumn("is_anomaly", smoothed).drop("_set_run")
 
     return with_window(df, window - 1, 0, smooth, spec)
 
