@@ -50,6 +50,9 @@ class SeriesSpec:
     # offset table of one very long series is 24 times smaller than its
     # bucket table.
     buckets_per_group: int = 24
+    # Series small by construction (the readings of one request): one chunk
+    # per series, plain windows, no cross-chunk carries.
+    bounded: bool = False
 
 
 @dataclass(frozen=True)

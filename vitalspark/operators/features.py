@@ -9,7 +9,7 @@ chunk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.config import STATISTICAL_RULES, VITALS, FeatureConfig, SeriesSpec
@@ -90,11 +90,20 @@ def zscore_chunked(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     keys = list(spec.keys)
     tmp = [f"_zf_{v}" for v in VITALS]
     out = forward_fill(df.withColumns({t: F.col(v) for t, v in zip(tmp, VITALS)}), tmp, spec)
-    aggs = []
-    for t in tmp:
-        aggs += [F.avg(t).alias(f"{t}_mean"), F.stddev_pop(t).alias(f"{t}_sd")]
-    stats = out.groupBy(*keys).agg(*aggs)
-    out = attach_per_series(out, stats, spec)
+    if spec.bounded:
+        whole = Window.partitionBy(*keys)
+        out = out.withColumns(
+            {
+                **{f"{t}_mean": F.avg(t).over(whole) for t in tmp},
+                **{f"{t}_sd": F.stddev_pop(t).over(whole) for t in tmp},
+            }
+        )
+    else:
+        aggs = []
+        for t in tmp:
+            aggs += [F.avg(t).alias(f"{t}_mean"), F.stddev_pop(t).alias(f"{t}_sd")]
+        stats = out.groupBy(*keys).agg(*aggs)
+        out = attach_per_series(out, stats, spec)
     out = out.withColumns(
         {
             f"{v}_zscore": F.try_divide(F.col(t) - F.col(f"{t}_mean"), F.col(f"{t}_sd"))

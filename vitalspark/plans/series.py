@@ -94,6 +94,8 @@ def framed(df: DataFrame, before: int, after: int, spec: SeriesSpec = DEFAULT_SP
     copy in the row's own chunk).  Results are exact on home rows for any
     window that reaches at most ``before`` rows back and ``after`` rows ahead.
     """
+    if spec.bounded:
+        return df.withColumn(CHUNK, F.lit(0).cast("long")).withColumn(HOME, F.lit(True))
     size = spec.chunk_rows
     if before >= size or after >= size:
         raise ValueError(f"chunk_rows {size} must exceed the window reach ({before}, {after})")
@@ -123,6 +125,8 @@ def home_rows(df: DataFrame) -> DataFrame:
 
 def chunked(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
     """Assign each row to its own chunk, without copies."""
+    if spec.bounded:
+        return df.withColumn(CHUNK, F.lit(0).cast("long"))
     return df.withColumn(CHUNK, F.expr(f"{SEQ} div {spec.chunk_rows}"))
 
 
@@ -167,6 +171,8 @@ def nearest_present(
     and the per-row search runs inside each chunk.
     """
     keys = list(spec.keys)
+    if spec.bounded:
+        return _nearest_in_chunk(df, columns, keys, previous, following, {})
     summary_aggs = []
     for c in columns:
         here = F.struct(F.col(SEQ).alias("s"), F.col(c).alias("v"))
@@ -187,18 +193,31 @@ def nearest_present(
     carry = summaries.select(*keys, CHUNK, *carried)
 
     out = df.join(carry, [*keys, CHUNK], "left")
+    carried_cols = {}
+    for c in columns:
+        if previous:
+            carried_cols[f"_prev_{c}"] = F.col(f"_cprev_{c}")
+        if following:
+            carried_cols[f"_next_{c}"] = F.col(f"_cnext_{c}")
+    out = _nearest_in_chunk(out, columns, keys, previous, following, carried_cols)
+    drop = [f"_cprev_{c}" for c in columns if previous] + [f"_cnext_{c}" for c in columns if following]
+    return out.drop(*drop)
+
+
+def _nearest_in_chunk(out, columns, keys, previous, following, carried_cols):
+    """Nearest present value inside each chunk, else the carried one."""
     past = in_chunk(keys).rowsBetween(Window.unboundedPreceding, 0)
     ahead = Window.partitionBy(*keys, CHUNK).orderBy(F.col(SEQ).desc()).rowsBetween(Window.unboundedPreceding, 0)
     cols: dict[str, Column] = {}
     for c in columns:
         here = F.when(F.col(c).isNotNull(), F.struct(F.col(SEQ).alias("s"), F.col(c).alias("v")))
         if previous:
-            cols[f"_prev_{c}"] = F.coalesce(F.last(here, ignorenulls=True).over(past), F.col(f"_cprev_{c}"))
+            found = F.last(here, ignorenulls=True).over(past)
+            cols[f"_prev_{c}"] = F.coalesce(found, carried_cols[f"_prev_{c}"]) if carried_cols else found
         if following:
-            cols[f"_next_{c}"] = F.coalesce(F.last(here, ignorenulls=True).over(ahead), F.col(f"_cnext_{c}"))
-    out = out.withColumns(cols)
-    drop = [f"_cprev_{c}" for c in columns if previous] + [f"_cnext_{c}" for c in columns if following]
-    return out.drop(*drop)
+            found = F.last(here, ignorenulls=True).over(ahead)
+            cols[f"_next_{c}"] = F.coalesce(found, carried_cols[f"_next_{c}"]) if carried_cols else found
+    return out.withColumns(cols)
 
 
 def forward_fill(

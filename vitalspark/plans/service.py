@@ -21,7 +21,7 @@ from vitalspark.plans.series import number_series
 from vitalspark.sources.messages import BATCH, SINGLE, parse_requests, validate_readings
 from vitalspark.sources.model_store import ForestModel
 
-REQUEST_SPEC = SeriesSpec(keys=("request_id", "patient_id"), order=("position",))
+REQUEST_SPEC = SeriesSpec(keys=("request_id", "patient_id"), order=("position",), bounded=True)
 
 PREDICTION_COLUMNS = (
     "request_id",
