@@ -14,52 +14,65 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.llm.tables import words
-
 UNKNOWN = "und"
-# Script names and their ranges of code points; letters elsewhere are "other".
-SCRIPTS = {
-    "latin": "A-Za-zÀ-ɏḀ-ỿ",
-    "greek": "Ͱ-Ͽἀ-῿",
-    "cyrillic": "Ѐ-ԯ",
-    "armenian": "԰-֏",
-    "hebrew": "֐-׿",
-    "arabic": "؀-ۿݐ-ݿ",
-    "devanagari": "ऀ-ॿ",
-    "bengali": "ঀ-৿",
-    "tamil": "஀-௿",
-    "thai": "฀-๿",
-    "georgian": "Ⴀ-ჿ",
-    "hangul": "ᄀ-ᇿ가-힯",
-    "kana": "぀-ヿ",
-    "han": "㐀-䶿一-鿿",
-}
-# Hashed letter sequences of these lengths, edges of words included.
-GRAMS = (2, 3, 4)
+# Scripts and the first code points of their ranges; what lies between two
+# entries belongs to the earlier one.  Rare scripts share "other".
+SCRIPTS = (
+    (0x0000, "latin"), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"), (0x0590, "hebrew"),
+    (0x0600, "arabic"), (0x0900, "devanagari"), (0x0980, "bengali"), (0x0A00, "other"), (0x0B80, "tamil"),
+    (0x0C00, "other"), (0x0E00, "thai"), (0x0E80, "other"), (0x10A0, "georgian"), (0x1100, "hangul"),
+    (0x1200, "other"), (0x1E00, "latin"), (0x1F00, "greek"), (0x2000, "other"), (0x3040, "kana"),
+    (0x3100, "other"), (0x3400, "han"), (0xA000, "other"), (0xAC00, "hangul"), (0xD7B0, "other"),
+)
+RANGES = np.array([start for start, _ in SCRIPTS])
+NAMES = sorted({name for _, name in SCRIPTS})
+SCRIPT_OF = np.array([NAMES.index(name) for _, name in SCRIPTS])
+# Hashed sequences of two to so many characters, a word's edges included.
+LONGEST = 4
 # A language counts as written in a script from this share of its words on.
 SCRIPT_SHARE = 0.01
-# Words kept with their scores in each Python worker; others are scored anew.
-CACHED_WORDS = 300_000
 
 
 @dataclass(frozen=True)
 class Model:
-    """``table``: log-likelihood per hashed letter sequence and language;
-    ``scripts``: per script the languages written in it."""
+    """``table``: log-likelihood per hashed sequence and language; ``written``:
+    per script and language whether the one is used for the other."""
 
     languages: tuple[str, ...]
     table: np.ndarray
-    scripts: dict[str, np.ndarray]
-
-
-def _script(word: Column) -> Column:
-    found = F.lit("other")
-    for name, ranges in reversed(SCRIPTS.items()):
-        found = F.when(word.rlike(f"^[{ranges}]"), name).otherwise(found)
-    return found
+    written: np.ndarray
+
+
+class Reader:
+    """Splits texts into runs of letters and hashes their sequences."""
+
+    def __init__(self, buckets: int):
+        self.buckets = np.uint64(buckets)
+        self.letter = np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=bool, count=0x110000)
+
+    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Per word its first place, length and script; per letter its buckets.
+
+        Places count letters only, so words lie one after the other.
+        """
+        codes = np.frombuffer(f" {(text or '').lower()}   ".encode("utf-32-le", "replace"), dtype="<u4")
+        letter = self.letter[codes]
+        at = np.flatnonzero(letter)
+        first = np.flatnonzero(~letter[at - 1])
+        size = np.diff(np.append(first, len(at)))
+        script = SCRIPT_OF[np.searchsorted(RANGES, codes[at[first]], side="right") - 1]
+        codes = np.where(letter, codes, 32).astype(np.uint64)
+        # Each sequence starts at the character before a letter.
+        name = codes[at - 1]
+        buckets = np.empty((LONGEST - 1, len(at)), dtype=np.int64)
+        for k in range(LONGEST - 1):
+            name = (name * np.uint64(0x9E3779B97F4A7C15)) ^ codes[at + k]
+            mixed = (name * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(32)
+            buckets[k] = mixed % self.buckets
+        return first, size, script, buckets
 
 
 def fit(labelled: DataFrame, per_language: int = 5000, buckets: int = 1 << 16, text_col: str = "text", label_col: str = "lang") -> Model:
@@ -74,92 +87,38 @@ def fit(labelled: DataFrame, per_language: int = 5000, buckets: int = 1 << 16, t
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = tuple(sorted(sizes))
     if not languages:
-        return Model((), np.zeros((buckets, 0), dtype=np.float32), {})
+        return Model((), np.zeros((buckets, 0), dtype=np.float32), np.zeros((len(NAMES), 0), dtype=bool))
     share = F.lit(0.0)
     for name, n in sizes.items():
         share = F.when(F.col("lang") == name, min(1.0, per_language / n)).otherwise(share)
     drawn = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
-    letters = F.regexp_replace(F.lower(F.col("word")), r"[^\p{L}]+", "")
-    counts = (
-        drawn.select("lang", F.explode(words(F.col("text"))).alias("word"))
-        .select("lang", letters.alias("word"))
-        .where("word != ''")
-        .groupBy("lang", "word")
-        .count()
-    )
-    padded = F.concat(F.lit(" "), "word", F.lit(" "))
-    grams = F.concat(
-        *[
-            F.when(
-                F.char_length(padded) >= n,
-                F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.char_length(padded) - n + 1)), lambda i, n=n: F.substring(padded, i, F.lit(n))),
-            ).otherwise(F.array().cast("array<string>"))
-            for n in GRAMS
-        ]
-    )
-    bucket = F.crc32(F.encode("gram", "UTF-8")) % buckets
-    hashed = counts.select("lang", "count", F.explode(grams).alias("gram")).groupBy("lang", bucket.alias("bucket")).agg(F.sum("count").alias("n"))
-    place = {name: k for k, name in enumerate(languages)}
-    seen = np.zeros((buckets, len(languages)))
-    for r in hashed.toArrow().to_pylist():
-        seen[r["bucket"], place[r["lang"]]] = r["n"]
-    table = np.log((seen + 0.5) / (seen.sum(axis=0) + 0.5 * buckets))
-    written: dict[str, np.ndarray] = {}
-    totals = np.zeros(len(languages))
-    for r in counts.groupBy("lang", _script(F.col("word")).alias("script")).agg(F.sum("count").alias("n")).collect():
-        written.setdefault(r["script"], np.zeros(len(languages)))[place[r["lang"]]] = r["n"]
-        totals[place[r["lang"]]] += r["n"]
-    scripts = {s: n >= SCRIPT_SHARE * np.maximum(totals, 1) for s, n in written.items()}
-    return Model(languages, table.astype(np.float32), scripts)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = Reader(buckets)
+        seen = np.zeros((len(languages), buckets + len(NAMES)), dtype=np.int64)
+        for b in batches:
+            for t, lang in zip(b.column(0), b.column(1), strict=True):
+                _, _, script, found = read(t.as_py())
+                row = seen[languages.index(lang.as_py())]
+                np.add.at(row, found.ravel(), 1)
+                np.add.at(row, buckets + script, 1)
+        lang, place = np.nonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(lang), pa.array(place), pa.array(seen[lang, place])], names=["lang", "place", "n"])
+
+    counts = drawn.mapInArrow(count, "lang long, place long, n long").groupBy("lang", "place").agg(F.sum("n").alias("n")).toArrow()
+    seen = np.zeros((buckets + len(NAMES), len(languages)))
+    seen[np.asarray(counts["place"]), np.asarray(counts["lang"])] = np.asarray(counts["n"])
+    grams, scripts = seen[:buckets], seen[buckets:]
+    table = np.log((grams + 0.5) / (grams.sum(axis=0) + 0.5 * buckets))
+    return Model(languages, table.astype(np.float32), scripts > SCRIPT_SHARE * scripts.sum(axis=0))
 
 
 class Labeller:
     """Splits texts into spans of one language each."""
 
     def __init__(self, model: Model, switch: float):
-        import re
-
         self.model, self.switch = model, switch
-        self.known: dict[str, int] = {}
-        self.scores = np.zeros((1024, len(model.languages)))
-        self.letters = np.zeros(1024, dtype=np.int64)
-        self.script = [(name, re.compile(f"[{ranges}]")) for name, ranges in SCRIPTS.items()]
-
-    def _score(self, word: str) -> tuple[np.ndarray, int]:
-        from zlib import crc32
-
-        kept = "".join(filter(str.isalpha, word.lower()))
-        if not kept:
-            return np.zeros(len(self.model.languages)), 0
-        padded = f" {kept} "
-        hashed = [crc32(padded[i : i + n].encode("utf-8", "replace")) % len(self.model.table) for n in GRAMS for i in range(len(padded) - n + 1)]
-        # Overlapping sequences repeat the same evidence.
-        score = self.model.table[hashed].sum(axis=0, dtype=np.float64) / len(GRAMS)
-        score -= score.max()
-        script = next((s for s, p in self.script if p.match(kept)), "other")
-        written = self.model.scripts.get(script)
-        if written is None or not written.any():
-            return np.zeros(len(score)), len(kept)
-        return np.where(written, score, score.min() - self.switch), len(kept)
-
-    def _rows(self, tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Scores and letters of each word; frequent words come from a table."""
-        known = self.known
-        places = [known.get(w, -1) for w in tokens]
-        if -1 not in places:
-            return self.scores[places], self.letters[places]
-        at = np.array(places)
-        scores, letters = self.scores[at], self.letters[at]
-        for i in np.flatnonzero(at < 0):
-            scores[i], letters[i] = self._score(tokens[i])
-            k = len(known)
-            if k < CACHED_WORDS and tokens[i] not in known:
-                if k == len(self.letters):
-                    self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-                    self.letters = np.concatenate([self.letters, np.zeros_like(self.letters)])
-                self.scores[k], self.letters[k] = scores[i], letters[i]
-                known[tokens[i]] = k
-        return scores, letters
+        self.read = Reader(len(model.table))
 
     def _path(self, scores: np.ndarray) -> np.ndarray:
         n, m = scores.shape
@@ -185,12 +144,19 @@ class Labeller:
 
     def __call__(self, text: str | None) -> tuple[str, float, list[dict]]:
         """Main language, its share of the letters, and the spans in words."""
-        tokens = (text or "").split()
-        if not tokens or not self.model.languages:
-            return UNKNOWN, 0.0, []
-        scores, letters = self._rows(tokens)
-        if not letters.any():
+        first, letters, script, buckets = self.read(text)
+        if not len(first) or not self.model.languages:
             return UNKNOWN, 0.0, []
+        table = self.model.table
+        likely = table[buckets[0]]
+        for found in buckets[1:]:
+            likely += table[found]
+        # Overlapping sequences repeat the same evidence.
+        scores = np.add.reduceat(likely, first, axis=0).astype(np.float64) / (LONGEST - 1)
+        scores -= scores.max(axis=1, keepdims=True)
+        written = self.model.written[script]
+        # A script nobody writes tells nothing.
+        scores = np.where(written, scores, scores.min(axis=1, keepdims=True) - self.switch) * written.any(axis=1, keepdims=True)
         path = self._path(scores)
         names = self.model.languages
         share = np.bincount(path, weights=letters, minlength=len(names)) / letters.sum()
@@ -205,8 +171,8 @@ def label(docs: DataFrame, model: Model, switch: float = 12.0, text_col: str = "
 
     ``switch`` is the price of a change of language in units of log-likelihood.
     The label is the language with most letters, the score its share of them;
-    spans have ``lang``, ``first_word`` and ``n_words``, counted over words
-    between white space.  Null texts and texts without a letter are ``und``
+    spans have ``lang``, ``first_word`` and ``n_words``, counted over runs of
+    letters.  Null texts and texts without a letter are ``und``
     with score 0 and no spans.  Only the text is looked at; other columns stay,
     but for earlier ones of the three names.
     """

@@ -10,9 +10,11 @@ length, and every piece finds its place by its own rank.
 
 from __future__ import annotations
 
+import base64
 import bisect
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,60 +23,31 @@ from pyspark.sql import functions as F
 from vitalspark.llm.tables import ranked
 from vitalspark.session import materialize
 
-# Words kept with their ids in each Python worker; the rest are encoded anew.
-CACHED_WORDS = 300_000
 # Ids that a worker gathers before it hands a batch on.
 BATCH_IDS = 2_000_000
 
 PIECES = "piece int, start long, length long, ids binary"
 
 
-class WordEncoder:
-    """Encodes texts with a byte-level BPE file, word by word.
+# How byte-level BPE cuts texts before it merges bytes.
+UNITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-    Byte-level pre-tokenisation starts a new unit at a space between two
-    other characters, so the ids of a text are those of its parts cut before
-    such spaces.  Texts with other white space beside a space are encoded
-    whole.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        import re
-
-        from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        # Control strings inside a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
-        self.beside_space = re.compile(r"\s[ ]|[ ]\s")
-        self.known: dict[str, bytes] = {}
+def encoder(rank_file: str) -> Callable[[str], bytes]:
+    """Encodes texts with a byte-level BPE rank file as little-endian unsigned
+    32-bit ids.  Control strings inside a text are ordinary text."""
+    import tiktoken
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        import numpy as np
-
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
-
-    def __call__(self, text: str) -> bytes:
-        """Little-endian unsigned 32-bit ids of the text."""
-        if self.beside_space.search(text):
-            return self._encode([text])[0]
-        parts = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-        known = self.known
-        new = [p for p in dict.fromkeys(parts) if p not in known]
-        if not new:
-            return b"".join(map(known.__getitem__, parts))
-        fresh = dict(zip(new, self._encode(new), strict=True))
-        ids = b"".join([known[p] if p in known else fresh[p] for p in parts])
-        if len(known) < CACHED_WORDS:
-            known.update(fresh)
-        return ids
+    with open(rank_file, "rb") as f:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+    encoding = tiktoken.Encoding("bpe", pat_str=UNITS, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: array("I", encoding.encode_ordinary(text)).tobytes()
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, rank_file: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Token ids of every text, cut into pieces of at most ``capacity`` ids.
+    """Token ids of every text by a byte-level BPE rank file, cut into pieces of at most ``capacity`` ids.
 
     One row per piece: the id column, ``piece`` from 0, ``start`` (ids of the
     document before it), ``length`` and ``ids`` (little-endian unsigned 32-bit).
@@ -83,15 +56,11 @@ def token_pieces(
     than ``capacity``.  Repeated rows yield repeated pieces; other columns of
     ``docs`` are left out.
     """
-    import os
-
-    # A worker runs one task at a time; more threads would take other cores.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     id_type = docs.schema[id_col].dataType.simpleString()
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(tokenizer_file)
+        encode = encoder(rank_file)
 
         def batch(ids, rows):
             piece, start, length, data = zip(*rows, strict=True)

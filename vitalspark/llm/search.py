@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from vitalspark.session import materialize
@@ -125,8 +124,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 10
             ids = np.array([r["id"] for r in block], dtype=np.int64)
             found.append(materialize(search_block(same, ids, np.array([r["v"] for r in block]), k), "found"))
     if not found:
-        schema = T.StructType().add("query_id", "long").add("rank", "int").add(id_col, "long").add("score", "long")
-        return vectors.sparkSession.createDataFrame([], schema)
+        return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, `{id_col}` long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = reduce(DataFrame.unionByName, found).withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")

@@ -25,8 +25,7 @@ def gather(votes: DataFrame, n_shards: int, n_rows: int) -> DataFrame:
     """Moves linked rows towards their neighbours' shards.
 
     ``votes`` has ``group``, ``shard`` and the number ``n`` of the group's rows
-    there; the result has the same columns.  A group larger than a shard
-    settles in as many shards as it needs.
+    there; the result has one shard per group and the group's size.
     """
     capacity = max(1, n_rows // n_shards)
     group = Window.partitionBy("group")
@@ -58,7 +57,10 @@ def gather(votes: DataFrame, n_shards: int, n_rows: int) -> DataFrame:
         votes = materialize(
             asked.select("group", F.inline(parts)).where("n > 0").groupBy("group", "shard").agg(F.sum("n").alias("n")), "votes"
         )
-    return votes
+    # Whatever still waits for room, or exceeds a shard, goes to its group's
+    # best shard: the final pass moves the ends of shards, not single rows.
+    best = F.max(F.struct("n", F.xxhash64("group", "shard").alias("draw"), "shard"))["shard"]
+    return votes.groupBy("group").agg(best.alias("shard"), F.sum("n").alias("n"))
 
 
 def even_shards(rows: DataFrame, n_shards: int, id_col: str, group_col: str) -> DataFrame:
@@ -73,7 +75,7 @@ def even_shards(rows: DataFrame, n_shards: int, id_col: str, group_col: str) ->
     drawn = F.pmod(F.xxhash64(id_col), F.lit(n_shards)).cast("int")
     votes = rows.where(F.col(group_col).isNotNull()).groupBy(F.col(group_col).alias("group"), drawn.alias("shard")).agg(F.count("*").alias("n"))
     linked = votes.withColumn("_all", F.sum("n").over(Window.partitionBy("group"))).where("_all > 1").drop("_all")
-    votes = gather(materialize(linked, "votes"), n_shards, n_rows)
+    votes = materialize(gather(materialize(linked, "votes"), n_shards, n_rows), "homes")
     load = {r["shard"]: r["n"] for r in votes.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
     # Unlinked rows fill what room is left, in proportion.
     ends, end = [], 0
@@ -82,22 +84,9 @@ def even_shards(rows: DataFrame, n_shards: int, id_col: str, group_col: str) ->
         ends.append(end)
     at = F.pmod(F.xxhash64(id_col, F.lit("fill")), F.lit(max(1, end)))
     fill = F.size(F.filter(F.array(*[F.lit(e) for e in ends]), lambda e: e <= at))
-    # One row per group with at most n_shards places in it.
-    by_shard = F.array_sort(F.collect_list(F.struct("shard", "n")))
-    places = votes.groupBy("group").agg(by_shard.alias("_places"), F.sum("n").alias("_all"))
-    nth = F.pmod(F.xxhash64(id_col, F.lit("place")), F.col("_all"))
-    found = F.aggregate(
-        "_places",
-        F.struct(F.lit(0).cast("long").alias("upto"), F.lit(-1).cast("long").alias("shard")),
-        lambda a, p: F.struct(
-            (a["upto"] + p["n"]).alias("upto"),
-            F.when((a["shard"] < 0) & (nth < a["upto"] + p["n"]), p["shard"].cast("long")).otherwise(a["shard"]).alias("shard"),
-        ),
-    )["shard"]
-    labelled = rows.join(places.withColumnRenamed("group", "_group"), F.col(group_col) == F.col("_group"), "left").withColumn(
-        "_label", F.coalesce(found, fill.cast("long"))
-    )
-    labelled = materialize(labelled.drop("_group", "_places", "_all"), "labels")
+    homes = votes.select(F.col("group").alias("_group"), F.col("shard").alias("_home"))
+    labelled = rows.join(homes, F.col(group_col) == F.col("_group"), "left").withColumn("_label", F.coalesce("_home", fill))
+    labelled = materialize(labelled.drop("_group", "_home"), "labels")
     order = [F.col("_label"), F.col(group_col), F.col(id_col)]
     out = ranked(labelled, order, "sharded")
     shard = F.floor(F.col("rank") * n_shards / F.lit(max(1, n_rows)))

@@ -46,12 +46,12 @@ def in_proportion(docs: DataFrame) -> DataFrame:
     return docs.join(copies, F.col("doc_id") == F.col("_id")).select(*docs.columns)
 
 
-def as_sequences(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048) -> DataFrame:
+def as_sequences(docs: DataFrame, rank_file: str | None = None, capacity: int = 2048) -> DataFrame:
     """Places every document in training sequences of ``capacity`` tokens.
 
-    ``tokenizer_file`` defaults to byte_bpe_50k.json in the folder that
-    TOKENIZER_DIR names.
+    ``rank_file`` holds the tokenizer's vocabulary as ranks and defaults to
+    byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.
     """
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = packing.token_pieces(docs, tokenizer_file, capacity)
+    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = packing.token_pieces(docs, rank_file, capacity)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
