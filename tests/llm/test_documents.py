@@ -110,9 +110,9 @@ def test_near_duplicates_match_all_pairs(spark):
 
 
 def test_repeated_passages_match_all_windows(spark):
-    length = 64
+    length = 80
     a, b = (" ".join(hashlib.sha256(f"{k}{i}".encode()).hexdigest()[:9] for i in range(40)) for k in "ab")
-    texts = [a, b, a[50:250] + b[100:163], "ü" * 100, b[:64] + "!" + b[:64], a[:63], None, "zz" + a[10:90] + b[30:110]]
+    texts = [a, b, a[50:250] + b[100:179], "ü" * 100, b[:80] + "!" + b[:80], a[:79], None, "zz" + a[10:100] + b[30:125]]
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i : i + length] for d in data for i in range(len(d) - length + 1))
     got = {r["doc_id"]: r for r in passages.cut_repeats(table(spark, texts), length).collect()}

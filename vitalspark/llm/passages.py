@@ -27,6 +27,8 @@ GRAM = 32
 PIECE = 4_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xD6E8FEB86659FD93)
+# Windows that are refined together before single ones are compared.
+STEP = 16
 
 
 def joined(first: np.ndarray, later: np.ndarray) -> np.ndarray:
@@ -88,12 +90,13 @@ def pieces(text: str | None, length: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def sampled(docs: DataFrame, length: int) -> DataFrame:
-    """(``id``, ``gram``, ``reach``, ``first``, ``count``) of every sampled place:
-    its short bucket, the name of all text its windows cover, and the windows."""
+    """(``id``, ``gram``, ``reach``, ``first``, ``count``, ``ahead``) of every sampled
+    place: its short bucket, the name of all text its windows cover, the windows
+    and how far the place lies behind the first."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            row, gram, reach, begin, count = [], [], [], [], []
+            row, gram, reach, begin, count, ahead = [], [], [], [], [], []
             for i in range(b.num_rows):
                 for at, names in pieces(b.column(1)[i].as_py(), length):
                     place, first, n = anchors(names, length)
@@ -105,56 +108,98 @@ def sampled(docs: DataFrame, length: int) -> DataFrame:
                     reach.append(whole)
                     begin.append(first + at)
                     count.append(n)
+                    ahead.append(place - first)
             if row:
-                columns = [pa.array(np.concatenate(x).astype(t).view(v)) for x, t, v in ((gram, "u8", "i8"), (reach, "u8", "i8"), (begin, "i8", "i8"), (count, "i4", "i4"))]
-                yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(np.concatenate(row))), *columns], names=["id", "gram", "reach", "first", "count"])
+                columns = [pa.array(np.concatenate(x).view(np.int64)) for x in (gram, reach)]
+                columns += [pa.array(np.concatenate(begin)), *(pa.array(np.concatenate(x).astype(np.int32)) for x in (count, ahead))]
+                yield pa.RecordBatch.from_arrays(
+                    [b.column(0).take(pa.array(np.concatenate(row))), *columns], names=["id", "gram", "reach", "first", "count", "ahead"]
+                )
 
     id_type = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(sample, f"id {id_type}, gram long, reach long, first long, count int")
+    return docs.mapInArrow(sample, f"id {id_type}, gram long, reach long, first long, count int, ahead int")
+
 
+def groups(asked: DataFrame, length: int) -> DataFrame:
+    """Up to STEP neighbouring windows of the ``asked`` stretches in a row.
 
-def windows(asked: DataFrame, length: int) -> DataFrame:
-    """(``id``, ``at``, ``name``) of every window in the ``asked`` stretches."""
+    ``gram`` names the text they have in common, ``reach`` all they cover and
+    ``names`` each single one.  Groups are counted from the sampled place, so
+    that they begin alike in equal texts.
+    """
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            row, places, found = [], [], []
+            row, gram, reach, begin, count, single = [], [], [], [], [], []
             for i in range(b.num_rows):
-                stretches = [(s["first"], s["count"]) for s in b.column(2)[i].as_py()]
-                wanted = np.concatenate([np.arange(a, a + n) for a, n in stretches])
+                stretches = [(s["first"], s["count"], s["ahead"]) for s in b.column(2)[i].as_py()]
+                first, n, ahead = np.array(stretches, dtype=np.int64).T
+                wanted = np.repeat(first, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                place = np.repeat(first + ahead, n)
+                group = (place - wanted) // STEP
+                edge = np.flatnonzero(np.diff(group, prepend=-1) | np.diff(np.repeat(first, n), prepend=-1))
                 for at, names in pieces(b.column(1)[i].as_py(), length):
-                    here = wanted[(wanted >= at) & (wanted < at + PIECE)]
-                    if len(here):
-                        row.append(np.full(len(here), i))
-                        places.append(here)
-                        found.append(refined(names, here - at, length).view(np.int64))
+                    here = edge[(wanted[edge] >= at) & (wanted[edge] < at + PIECE)]
+                    if not len(here):
+                        continue
+                    last = np.append(edge, len(wanted))[np.searchsorted(edge, here) + 1]
+                    last = np.minimum(last, here + np.maximum(1, at + PIECE - wanted[here]))
+                    k = last - here
+                    one = refined(names, np.concatenate([wanted[a:z] for a, z in zip(here, last, strict=True)]) - at, length)
+                    start = np.cumsum(k) - k
+                    # Text that a full group has in common, also if this one
+                    # lacks windows at either end.
+                    core = refined(names, place[here] - STEP * group[here] - at, length - STEP)
+                    row.append(np.full(len(k), i))
+                    gram.append(core)
+                    reach.append(joined(joined(one[start], one[start + k - 1]), k.astype(np.uint64)))
+                    begin.append(wanted[here])
+                    count.append(k)
+                    single.append(one)
             if row:
+                k = np.concatenate(count)
+                names = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(k)).astype(np.int32)), pa.array(np.concatenate(single).view(np.int64)))
+                columns = [pa.array(np.concatenate(x).view(np.int64)) for x in (gram, reach)]
                 yield pa.RecordBatch.from_arrays(
-                    [b.column(0).take(pa.array(np.concatenate(row))), pa.array(np.concatenate(places)), pa.array(np.concatenate(found))],
-                    names=["id", "at", "name"],
+                    [b.column(0).take(pa.array(np.concatenate(row))), *columns, pa.array(np.concatenate(begin)), pa.array(k.astype(np.int32)), names],
+                    names=["id", "gram", "reach", "first", "count", "names"],
                 )
 
-    return asked.select("id", "text", "stretches").mapInArrow(name, f"id {asked.schema['id'].dataType.simpleString()}, at long, name long")
+    id_type = asked.schema["id"].dataType.simpleString()
+    schema = f"id {id_type}, gram long, reach long, first long, count int, names array<long>"
+    return asked.select("id", "text", "stretches").mapInArrow(name, schema)
 
 
-def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
-    """(``id``, ``start``, ``end``): bytes that repeated windows cover."""
-    places = materialize(sampled(docs, length), "places")
+def refine(places: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Splits groups of windows into known repeats and what is still open.
+
+    Groups whose ``gram`` is unique hold no repeat.  Where ``reach`` repeats,
+    all windows do: their stretches (``id``, ``start``, ``end``) are the first
+    result.  The second has one group of each ``reach`` that shares its
+    ``gram`` with another, whose single windows may be equal.
+    """
     twice = places.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    places = materialize(places.join(twice, "gram"), "shared-places")
-    # Equal surroundings: all windows of these places are repeated.
-    kinds = places.groupBy("gram", "reach").agg(F.count("*").alias("n"), F.min(F.struct("id", "first", "count")).alias("one"))
+    places = materialize(places.join(twice, "gram"), "shared-buckets")
+    kept = [c for c in places.columns if c not in ("gram", "reach")]
+    kinds = places.groupBy("gram", "reach").agg(F.count("*").alias("n"), F.min(F.struct(*kept)).alias("one"))
     kinds = materialize(kinds, "surroundings")
     known = places.join(kinds.where("n > 1").select("gram", "reach"), ["gram", "reach"]).select(
         "id", F.col("first").alias("start"), (F.col("first") + F.col("count") - 1 + length).alias("end")
     )
-    # Where surroundings differ, single windows may still be equal.
     several = kinds.groupBy("gram").agg(F.count("*").alias("k")).where("k > 1").select("gram")
-    ones = kinds.join(several, "gram", "left_semi").select("one.*").groupBy("id").agg(F.collect_list(F.struct("first", "count")).alias("stretches"))
-    named = materialize(windows(docs.join(ones, "id"), length), "windows")
+    return known, kinds.join(several, "gram", "left_semi").select("one.*")
+
+
+def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
+    """(``id``, ``start``, ``end``): bytes that repeated windows cover."""
+    known, opened = refine(materialize(sampled(docs, length), "places"), length)
+    asked = opened.groupBy("id").agg(F.collect_list(F.struct("first", "count", "ahead")).alias("stretches"))
+    finer, opened = refine(materialize(groups(docs.join(asked, "id"), length), "groups"), length)
+    named = materialize(opened.select("id", "first", F.posexplode("names").alias("k", "name")), "windows")
     again = named.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
-    single = named.join(again, "name").select("id", F.col("at").alias("start"), (F.col("at") + length).alias("end"))
-    return known.unionByName(single)
+    start = F.col("first") + F.col("k")
+    single = named.join(again, "name").select("id", start.alias("start"), (start + length).alias("end"))
+    return known.unionByName(finer).unionByName(single)
 
 
 def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -167,8 +212,8 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text
     to be unique but for wholly repeated rows, which count as one; an empty
     table gives an empty result.
     """
-    if length < 2 * GRAM:
-        raise ValueError(f"repeated strings have to be at least {2 * GRAM} bytes long")
+    if length < 2 * GRAM + STEP:
+        raise ValueError(f"repeated strings have to be at least {2 * GRAM + STEP} bytes long")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = materialize(repeated_stretches(texts, length), "repeats")
     spans = found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
