@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 
 from vitalspark.config import ForestConfig
 from vitalspark.operators.forest import params_frame
+from vitalspark.plans import jobs
 from vitalspark.sources import model_store
 from vitalspark.streaming.scoring import read_stream_output, stream_single, stream_with_history
 
@@ -64,9 +65,9 @@ def _run_history(spark, groups):
                 shutil.copy(os.path.join(f, name), target)
                 # The file source reads files in modification order.
                 os.utime(target, (1_700_000_000 + n, 1_700_000_000 + n))
-    q = stream_with_history(spark, flat, _model(spark), f"{root}/out", f"{root}/ckpt", T)
+    q = stream_with_history(spark, flat, _model(spark), f"{root}/out", f"{root}/ckpt")
     q.awaitTermination()
-    return {(r.patient_id, r.timestamp): r for r in spark.read.parquet(f"{root}/out").collect()}
+    return {(r.patient_id, r.timestamp, r.vitals_summary.heart_rate): r for r in spark.read.parquet(f"{root}/out").collect()}
 
 
 def test_history_stream_is_split_invariant(spark):
@@ -81,6 +82,25 @@ def test_history_stream_is_split_invariant(spark):
         assert a.anomaly_score == b.anomaly_score and a.risk_score == b.risk_score and a.should_alert == b.should_alert
 
 
+def test_history_stream_keeps_late_and_same_time_readings(spark):
+    reqs = [("/predict", _reading(7, i, 80.0 + i)) for i in (5, 6, 7, 2, 1)]
+    reqs += [("/predict", _reading(7, 6, 99.0)), ("/predict", _reading(7, 6, 86.0))]
+    one = _run_history(spark, [reqs])
+    assert len(one) == 6
+    assert set(one) == set(_run_history(spark, [[r] for r in reqs]))
+
+
+def test_streams_read_a_table_of_several_files(spark, data_root):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("forest_nodes", "forest_scaler", "forest_params"):
+        spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    requests = spark.read.parquet(f"{data_root}/sf0.001/vital_requests.parquet")
+    requests.repartitionByRange(3, "request_id").write.parquet(f"{root}/vital_requests.parquet")
+    key = ["request_id", "position"]
+    want = jobs.q_score_readings(spark, root).select(*key).collect()
+    assert sorted(jobs.q_stream_score(spark, root).select(*key).collect()) == sorted(want)
+
+
 def test_single_stream_survives_restart(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     reqs = [("/predict", _reading(9, i, 80.0 + i)) for i in range(6)]

@@ -185,7 +185,8 @@ def fit_forest(training: DataFrame, n: int, cfg: ForestConfig = DEFAULT_FOREST,
             node, depth, idx = stack.pop()
             part = x[idx]
             lo, hi = part.min(axis=0), part.max(axis=0)
-            candidates = np.flatnonzero(hi > lo)
+            # A split has to lie strictly between two values.
+            candidates = np.flatnonzero(np.nextafter(lo, hi) < hi)
             if depth >= max_depth or len(idx) <= 1 or len(candidates) == 0:
                 out.append((tree_id, node, depth, None, None, len(idx)))
                 continue
@@ -193,7 +194,7 @@ def fit_forest(training: DataFrame, n: int, cfg: ForestConfig = DEFAULT_FOREST,
             f = int(candidates[rng.integers(len(candidates))])
             split = float(rng.uniform(lo[f], hi[f]))
             if not lo[f] < split < hi[f]:
-                split = float((lo[f] + hi[f]) / 2.0)
+                split = float(np.nextafter(lo[f], hi[f]))
             out.append((tree_id, node, depth, f, split, len(idx)))
             left = part[:, f] <= split
             stack.append((2 * node + 1, depth + 1, idx[~left]))

@@ -49,8 +49,9 @@ def describe_by_scenario(df: DataFrame) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max per scenario and channel.
 
     Quartiles are exact with linear interpolation (``operators.quantiles``).
+    A channel without any value keeps its row, with a count of 0.
     """
-    long = _by_channel(df).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    long = _by_channel(df).withColumn("value", F.when(~F.isnan("value"), F.col("value")))
     basic = long.groupBy("scenario", "channel").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
@@ -58,7 +59,7 @@ def describe_by_scenario(df: DataFrame) -> DataFrame:
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    q = grouped_quantiles(long, ["scenario", "channel"], "value", [0.25, 0.5, 0.75])
+    q = grouped_quantiles(long.where(F.col("value").isNotNull()), ["scenario", "channel"], "value", [0.25, 0.5, 0.75])
     wide = q.groupBy("scenario", "channel").pivot("q", [0.25, 0.5, 0.75]).agg(F.first("quantile"))
     wide = wide.toDF("scenario", "channel", "p25", "p50", "p75")
     out = basic.join(wide, ["scenario", "channel"], "left")
@@ -89,7 +90,7 @@ def residual_nulls(df: DataFrame) -> DataFrame:
     cells = F.array(*[F.struct(F.lit(v).alias("channel"), F.col(v).alias("missing_count")) for v in VITALS])
     out = g.select("_rows", F.explode(cells).alias("c")).select("_rows", "c.*")
     return out.select(
-        "channel", "missing_count", (F.lit(100.0) * F.col("missing_count") / F.col("_rows")).alias("missing_pct")
+        "channel", "missing_count", F.try_divide(F.lit(100.0) * F.col("missing_count"), F.col("_rows")).alias("missing_pct")
     )
 
 

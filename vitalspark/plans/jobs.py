@@ -191,11 +191,12 @@ def q_validate_readings(spark, data_dir, now=None):
 
 
 def q_select_patient(spark, data_dir, patient_id=None):
-    df = numbered(spark, data_dir)
+    df = readings(spark, data_dir)
     if patient_id is None:
         # The patient with the most readings, found by an aggregate.
-        patient_id = readings(spark, data_dir).groupBy("patient_id").count().orderBy(F.desc("count"), "patient_id").first()[0]
-    return df.where(F.col("patient_id") == F.lit(patient_id)).select(*NUMBERED_COLUMNS)
+        patient_id = df.groupBy("patient_id").count().orderBy(F.desc("count"), "patient_id").first()[0]
+    # Filtered first, so that only this patient's rows are numbered.
+    return number_series(df.where(F.col("patient_id") == F.lit(patient_id))).select(*NUMBERED_COLUMNS)
 
 
 def q_split_cohorts(spark, data_dir):
@@ -679,7 +680,7 @@ def q_explain_predictions(spark, data_dir, out=None):
     )
     contrib.write.mode("overwrite").parquet(f"{path}/contributions")
     explain.first_alerts(base).write.mode("overwrite").parquet(f"{path}/first_alerts")
-    return explain.abnormality_grid(base)
+    return explain.abnormality_grid(derived_indices(base))
 
 
 # --- fault injection ---------------------------------------------------------------------------
@@ -737,7 +738,9 @@ def q_fault_detection_recall(spark, data_dir, seed=11):
 
 def q_repair_accuracy(spark, data_dir, p=0.05, seed=13):
     """Blank known values of every channel, repair by interpolation, report the error per channel."""
-    base = numbered(spark, data_dir)
+    # Values of flagged readings may be wrong themselves and are no measure.
+    base = detect_artifacts(numbered(spark, data_dir))
+    base = base.withColumn("_sound", ~F.col("artifact_any")).drop(*FLAGS, "artifact_any")
     out = base
     for v in VITALS:
         out = faults.inject_dropouts(out, v, p, seed).select(
@@ -749,7 +752,7 @@ def q_repair_accuracy(spark, data_dir, p=0.05, seed=13):
         *[
             F.struct(
                 F.lit(v).alias("channel"),
-                F.col(f"_inj_{v}").alias("blanked"),
+                (F.col(f"_inj_{v}") & F.col("_sound")).alias("blanked"),
                 F.col(f"_orig_{v}").alias("original"),
                 F.col(f"{v}_cleaned").alias("repaired"),
             )
@@ -854,36 +857,28 @@ def q_format_predictions(spark, data_dir, now=None, out=None):
     return records
 
 
+def _request_files(data_dir: str) -> str:
+    """The requests as a pattern, which a stream reads whether the table is one
+    file or a folder of them."""
+    return f"{data_dir}/vital_requests.parque[t]"
+
+
 def q_stream_score(spark, data_dir, now=None, out=None):
     """Run the stateless scoring stream over the requests table to completion."""
     now = now or request_now(spark, data_dir)
     path = _out(spark, out, "stream_score")
     q = stream_single(
-        spark,
-        data_dir,
-        served_model(spark, data_dir),
-        f"{path}/out",
-        f"{path}/checkpoint",
-        now,
-        file_glob="vital_requests.parquet",
+        spark, _request_files(data_dir), served_model(spark, data_dir), f"{path}/out", f"{path}/checkpoint", now
     )
     q.awaitTermination()
     return read_stream_output(spark, f"{path}/out")
 
 
-def q_stream_score_history(spark, data_dir, now=None, out=None, watermark="10 minutes"):
+def q_stream_score_history(spark, data_dir, out=None, watermark="1 day"):
     """Run the stateful scoring stream (per-patient history, watermark) to completion."""
-    now = now or request_now(spark, data_dir)
     path = _out(spark, out, "stream_history")
     q = stream_with_history(
-        spark,
-        data_dir,
-        served_model(spark, data_dir),
-        f"{path}/predictions",
-        f"{path}/checkpoint",
-        now,
-        watermark,
-        file_glob="vital_requests.parquet",
+        spark, _request_files(data_dir), served_model(spark, data_dir), f"{path}/predictions", f"{path}/checkpoint", watermark
     )
     q.awaitTermination()
     return spark.read.parquet(f"{path}/predictions")
