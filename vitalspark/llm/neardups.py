@@ -169,7 +169,7 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_col: st
     # Centres are drawn anew in each bucket.
     centre = F.min(F.struct(F.xxhash64("id", "bucket"), "id"))["id"]
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size"), centre.alias("centre")).where("size > 1")
-    members = materialize(rows.join(shared, "bucket"), "members")
+    members = materialize(rows.join(materialize(shared, "buckets"), "bucket"), "members")
 
     def plausible(pairs: DataFrame) -> DataFrame:
         x = sketches.select(*[F.col(c).alias(f"x_{c}") for c in sketches.columns])

@@ -179,7 +179,9 @@ def refine(places: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     ``gram`` with another, whose single windows may be equal.
     """
     twice = places.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    places = materialize(places.join(twice, "gram"), "shared-buckets")
+    # A saved table leaves Spark free to split or broadcast the join's sides
+    # where one bucket holds many places.
+    places = materialize(places.join(materialize(twice, "bucket-names"), "gram"), "shared-buckets")
     kept = [c for c in places.columns if c not in ("gram", "reach")]
     kinds = places.groupBy("gram", "reach").agg(F.count("*").alias("n"), F.min(F.struct(*kept)).alias("one"))
     kinds = materialize(kinds, "surroundings")
@@ -198,7 +200,7 @@ def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
     named = materialize(opened.select("id", "first", F.posexplode("names").alias("k", "name")), "windows")
     again = named.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     start = F.col("first") + F.col("k")
-    single = named.join(again, "name").select("id", start.alias("start"), (start + length).alias("end"))
+    single = named.join(materialize(again, "window-names"), "name").select("id", start.alias("start"), (start + length).alias("end"))
     return known.unionByName(finer).unionByName(single)
 
 
