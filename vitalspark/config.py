@@ -130,8 +130,6 @@ class ForestConfig:
     n_trees: int = 100
     sample_size: int = 256
     seed: int = 42
-    # Training rows drawn into the shared pool, per tree sample row.
-    pool_factor: int = 100
 
 
 @dataclass(frozen=True)

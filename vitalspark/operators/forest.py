@@ -2,8 +2,8 @@
 
 * Scoring ships the model's dense arrays with an Arrow-batched pandas UDF;
   each batch walks all trees one level at a time in NumPy.
-* Fitting draws each tree's rows with hashes of ``(seed, tree, row)`` from a
-  bounded pool, so the work per tree is ``sample_size`` rows whatever the
+* Fitting draws each tree's rows with hashes of ``(seed, tree, row)`` from
+  all training rows, so the work per tree is ``sample_size`` rows whatever the
   size of the training set, and grows the trees in parallel, one group per
   tree.  Random draws come from ``(seed, tree_id, node_id)``, so the forest
   does not depend on partitioning.
@@ -97,7 +97,17 @@ def score_column(model: ForestModel, features: str = "features"):
 
 def add_scores(df: DataFrame, model: ForestModel) -> DataFrame:
     """Append ``anomaly_score``, ``is_anomaly`` and ``anomaly_prediction``."""
-    df = df.withColumn("anomaly_score", score_column(model))
+    return flag_scores(df.withColumn("anomaly_score", score_column(model)), model)
+
+
+def same_scores(a: ForestModel, b: ForestModel) -> bool:
+    """Whether two versions differ in their thresholds at most."""
+    parts = ("feature", "split", "leaf_path", "mean", "scale", "sample_size")
+    return all(np.array_equal(getattr(a, p), getattr(b, p), equal_nan=True) for p in parts)
+
+
+def flag_scores(df: DataFrame, model: ForestModel) -> DataFrame:
+    """``is_anomaly`` and ``anomaly_prediction`` of rows with an ``anomaly_score``."""
     flag = F.col("anomaly_score") < F.lit(model.threshold)
     return df.withColumns(
         {
@@ -134,37 +144,27 @@ def fit_scaler(training: DataFrame, names, features: str = "features") -> DataFr
 def sample_trees(training: DataFrame, n: int, cfg: ForestConfig = DEFAULT_FOREST, key=("patient_id", "seq")) -> DataFrame:
     """Each tree's ``min(sample_size, n)`` distinct rows, as ``(tree_id, x)``.
 
-    A pool of the ``pool_factor * psi`` rows with the lowest hash is taken
-    first (a bounded top-k).  Every tree then keeps the psi pool rows with the
-    lowest hash of ``(seed, tree, row)``: (tree, row) pairs are drawn only
-    below a rate that leaves each tree about eight times psi candidates, and
-    all pairs are used if any tree falls short.  Feature vectors join back
-    to the chosen pairs, so only keys and hashes are multiplied by trees.
+    A tree keeps the rows with the lowest hash of ``(seed, tree, row)`` among
+    all training rows.  Only hashes below a rate that leaves each tree about
+    eight times as many rows as it needs leave the scan; should a tree still
+    fall short, the rate is doubled.
     """
-    psi = min(cfg.sample_size, n)
-    pool_size = min(cfg.pool_factor * psi, n)
+    size = min(cfg.sample_size, n)
     keys = [F.col(k) for k in key]
-    h = F.xxhash64(F.lit(cfg.seed), *keys)
-    pool = training.select(*key, "x", h.alias("_h")).orderBy("_h", *key).limit(pool_size)
-    pool = materialize(pool)
-    trees = F.sequence(F.lit(0), F.lit(cfg.n_trees - 1))
-    pairs = pool.select(*key, F.explode(trees).alias("tree_id"))
-    u = hashed_uniform(F.lit(cfg.seed), F.col("tree_id"), *keys)
-    pairs = pairs.withColumn("_u", u)
-
-    def choose(rate: float) -> DataFrame:
-        cand = pairs.where(F.col("_u") < F.lit(rate)) if rate < 1.0 else pairs
-        rank = F.row_number().over(Window.partitionBy("tree_id").orderBy("_u", *key))
-        return cand.withColumn("_r", rank).where(F.col("_r") <= F.lit(psi)).drop("_r", "_u")
-
-    rate = min(1.0, 8.0 * psi / pool_size)
-    chosen = choose(rate)
-    if rate < 1.0:
-        short = chosen.groupBy("tree_id").count().where(F.col("count") < F.lit(psi)).limit(1).count()
-        trees_seen = chosen.select("tree_id").distinct().count()
-        if short or trees_seen < cfg.n_trees:
-            chosen = choose(1.0)
-    return chosen.join(pool.select(*key, "x"), list(key)).select(F.col("tree_id").cast("int"), "x")
+    draws = F.transform(
+        F.sequence(F.lit(0), F.lit(cfg.n_trees - 1)),
+        lambda t: F.struct(t.alias("tree_id"), hashed_uniform(F.lit(cfg.seed), t, *keys).alias("_u")),
+    )
+    rate = 8.0 * size / n
+    while True:
+        drawn = F.filter(draws, lambda d: d["_u"] < rate) if rate < 1.0 else draws
+        pairs = materialize(training.select(*key, "x", F.inline(drawn)), "tree-rows")
+        enough = pairs.groupBy("tree_id").count().where(F.col("count") >= size).count()
+        if rate >= 1.0 or enough == cfg.n_trees:
+            break
+        rate *= 2
+    nth = F.row_number().over(Window.partitionBy("tree_id").orderBy("_u", *key))
+    return pairs.withColumn("_nth", nth).where(F.col("_nth") <= size).select(F.col("tree_id").cast("int"), "x")
 
 
 def fit_forest(training: DataFrame, n: int, cfg: ForestConfig = DEFAULT_FOREST, key=("patient_id", "seq")) -> DataFrame:

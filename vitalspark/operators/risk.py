@@ -138,6 +138,10 @@ def confidence_framed(df: DataFrame, spec: SeriesSpec, cfg: RiskConfig = DEFAULT
     return df.withColumn("confidence", _confidence(k, df.columns, cfg)).drop("_art_run")
 
 
+def data_confidence(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, cfg: RiskConfig = DEFAULT_RISK) -> DataFrame:
+    return with_window(df, cfg.confidence_window - 1, 0, lambda f: confidence_framed(f, spec, cfg), spec)
+
+
 def _confidence(k: Column, columns, cfg: RiskConfig) -> Column:
     if "motion_vibration" in columns:
         high = F.when(is_true(F.col("motion_vibration") > F.lit(cfg.motion_threshold)), F.lit(1.0)).otherwise(F.lit(0.0))

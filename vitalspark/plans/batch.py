@@ -32,7 +32,7 @@ from vitalspark.operators.features import (
 from vitalspark.operators.forest import add_scores
 from vitalspark.operators.repair import blank_flagged, interpolate_chunked
 from vitalspark.operators.risk import DEFAULT_RISK, confidence_framed, risk_columns, slopes_framed
-from vitalspark.plans.series import CHUNK, DEFAULT_SPEC, SEQ, framed, home_rows, in_chunk, number_series, with_window
+from vitalspark.plans.series import CHUNK, DEFAULT_SPEC, SEQ, chunked, framed, home_rows, in_chunk, number_series, with_window
 from vitalspark.session import materialize
 from vitalspark.sources.model_store import ForestModel
 
@@ -45,13 +45,12 @@ def flag_and_clean(
 ) -> DataFrame:
     """Numbered readings plus the five flags and the four ``{v}_cleaned``.
 
-    With ``checkpoint`` the cleaned rows are materialized.
+    With ``checkpoint`` the flagged rows are materialized: the repair reads
+    them twice, for its anchors and for the rows themselves.
     """
-    # The flags are read twice (anchor summaries and rows); both reads reuse
-    # one shuffle, so only the cleaned result is written.
     flagged = home_rows(add_flags_framed(framed(numbered, REACH_BEFORE, REACH_AFTER, spec), spec, cfg))
-    out = interpolate_chunked(blank_flagged(flagged), spec).drop(CHUNK)
-    return materialize(out) if checkpoint else out
+    flagged = materialize(flagged, "flagged") if checkpoint else flagged
+    return interpolate_chunked(blank_flagged(flagged), spec).drop(CHUNK)
 
 
 def clean_recordings(
@@ -67,25 +66,32 @@ def featurize(
     fcfg: FeatureConfig = DEFAULT_FEATURES,
     rcfg: RiskConfig = DEFAULT_RISK,
     checkpoint: bool = True,
+    risk: bool = True,
 ) -> DataFrame:
     """Cleaned rows to the 28 features, slopes and confidence; keeps ``_chunk``.
 
+    Without ``risk``, slopes and confidence are left out.
+
     Vitals are replaced by their cleaned values first.  With ``checkpoint``
-    the windowed rows and the result are materialized.
+    these rows, which the z-scores read twice, and the result are
+    materialized.  Bounded series read their rows once and need neither.
     """
+    checkpoint = checkpoint and not spec.bounded
     df = prefer_cleaned(cleaned)
-    reach = max(fcfg.window, rcfg.slope_window, rcfg.confidence_window) - 1
+    df = materialize(df, "repaired") if checkpoint else df
+    df = zscore_chunked(chunked(df, spec), spec).drop(CHUNK)
+    reach = (max(fcfg.window, rcfg.slope_window, rcfg.confidence_window) if risk else fcfg.window) - 1
 
     def windows(f: DataFrame) -> DataFrame:
         f = rolling_framed(f, spec, fcfg)
         f = roc_framed(f, spec)
+        if not risk:
+            return f
         f = slopes_framed(f, spec, rcfg)
         return confidence_framed(f, spec, rcfg)
 
-    out = home_rows(windows(framed(df, reach, 0, spec)))
-    out = materialize(out) if checkpoint else out
-    out = derived_indices(zscore_chunked(out, spec))
-    return materialize(out) if checkpoint else out
+    out = derived_indices(home_rows(windows(framed(df, reach, 0, spec))))
+    return materialize(out, "features") if checkpoint else out
 
 
 def smooth_flags(df: DataFrame, window: int, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:

@@ -23,14 +23,19 @@ from vitalspark.operators.features import (
     derived_indices,
     impute_chunked,
     prefer_cleaned,
+    rate_of_change,
+    rolling_stats,
     threshold_anomalies,
+    zscore,
 )
 from vitalspark.operators.forest import (
     DEFAULT_FOREST,
     NODE_SCHEMA,
     fit_forest,
     fit_scaler,
+    flag_scores,
     params_frame,
+    same_scores,
     score_column,
 )
 from vitalspark.operators.quantiles import exact_quantile
@@ -38,7 +43,7 @@ from vitalspark.operators.repair import clean_median, clean_remove, fill_gaps
 from vitalspark.operators.risk import (
     anomaly_component,
     combination_score,
-    risk_level,
+    data_confidence,
     risk_columns,
     rolling_slope,
     trend_score,
@@ -54,7 +59,7 @@ from vitalspark.plans.batch import (
 )
 from vitalspark.plans.series import CHUNK, SEQ, chunked, elapsed_seconds, number_series
 from vitalspark.plans.service import format_predictions, score_batch_requests, score_single_requests, split_requests
-from vitalspark.session import materialize, new_location
+from vitalspark.session import materialize, new_location, saves_result, writes_result
 from vitalspark.sources import model_store
 from vitalspark.sources.exports import parse_export_lines
 from vitalspark.sources.messages import parse_messages, validate_readings
@@ -240,6 +245,7 @@ def q_fill_gaps(spark, data_dir):
     return fill_gaps(numbered(spark, data_dir)).select(*KEY, *[f"{v}_filled" for v in VITALS])
 
 
+@saves_result
 def q_clean_interpolate(spark, data_dir):
     return cleaned(spark, data_dir).select(*KEY, *CLEANED)
 
@@ -255,6 +261,7 @@ def q_clean_remove(spark, data_dir):
 CLEAN_COLUMNS = [*NUMBERED_COLUMNS, *FLAGS, "artifact_any", *CLEANED]
 
 
+@writes_result
 def q_clean_recordings(spark, data_dir, out=None):
     """Clean raw readings; save the cleaned table and per-patient artifact summaries."""
     path = _out(spark, out, "clean_recordings")
@@ -271,39 +278,48 @@ def _prefer(spark, data_dir):
     return derived_indices(prefer_cleaned(cleaned(spark, data_dir)))
 
 
+@saves_result
 def q_prefer_cleaned(spark, data_dir):
     return prefer_cleaned(cleaned(spark, data_dir)).select(*KEY, *VITALS)
 
 
 def _features(spark, data_dir):
-    return featurize(cleaned(spark, data_dir))
+    return featurize(cleaned(spark, data_dir), risk=False)
 
 
+@saves_result
 def q_rolling_stats(spark, data_dir):
     names = [c for c in FeatureConfig().all_names() if c.endswith("_60s")]
-    return _features(spark, data_dir).select(*KEY, *names)
+    return rolling_stats(prefer_cleaned(cleaned(spark, data_dir))).select(*KEY, *names)
 
 
+@saves_result
 def q_rate_of_change(spark, data_dir):
-    return _features(spark, data_dir).select(*KEY, *[f"{v}_roc" for v in VITALS])
+    return rate_of_change(prefer_cleaned(cleaned(spark, data_dir))).select(*KEY, *[f"{v}_roc" for v in VITALS])
 
 
+@saves_result
 def q_zscore(spark, data_dir):
-    return _features(spark, data_dir).select(*KEY, *[f"{v}_zscore" for v in VITALS])
+    repaired = materialize(prefer_cleaned(cleaned(spark, data_dir)).select(*KEY, *VITALS), "repaired")
+    return zscore(repaired).select(*KEY, *[f"{v}_zscore" for v in VITALS])
 
 
+@saves_result
 def q_derived_indices(spark, data_dir):
     return _prefer(spark, data_dir).select(*KEY, "shock_index", "map", "pulse_pressure", "hr_spo2_ratio")
 
 
+@saves_result
 def q_extract_features(spark, data_dir):
     return _features(spark, data_dir).select(*KEY, *FeatureConfig().all_names())
 
 
+@saves_result
 def q_impute_features(spark, data_dir, mode="score"):
     return impute_chunked(_features(spark, data_dir), mode=mode).select(*KEY, "features")
 
 
+@saves_result
 def q_threshold_anomalies(spark, data_dir):
     return threshold_anomalies(_prefer(spark, data_dir)).select(*KEY, "statistical_anomaly")
 
@@ -315,10 +331,17 @@ def _normal(feats):
     return feats.where(F.col("scenario") == F.lit(NORMAL_SCENARIO))
 
 
+def _normal_features(spark, data_dir):
+    """Features of the normal cohort; a patient's readings share one scenario,
+    so the other patients are left out at the scan."""
+    return featurize(clean_recordings(_normal(readings(spark, data_dir))), risk=False)
+
+
 def _training(spark, data_dir, mode="fit"):
-    return impute_chunked(_normal(_features(spark, data_dir)), mode=mode).drop(CHUNK)
+    return impute_chunked(_normal_features(spark, data_dir), mode=mode).drop(CHUNK)
 
 
+@saves_result
 def q_scale_features(spark, data_dir):
     return fit_scaler(_training(spark, data_dir), DEFAULT_FEATURES.names())
 
@@ -368,9 +391,10 @@ def fit_models(spark, feats, versions):
 
 def fit_model(spark, data_dir, version="fitted", contamination=0.1, smoothing_window=None):
     """Fit scaler, forest and threshold on the normal cohort; returns the three tables."""
-    return fit_models(spark, _features(spark, data_dir), {version: (contamination, smoothing_window)})[version]
+    return fit_models(spark, _normal_features(spark, data_dir), {version: (contamination, smoothing_window)})[version]
 
 
+@writes_result
 def q_fit_forest(spark, data_dir, out=None):
     """Fit a forest on the normal cohort and save its node, scaler and parameter tables."""
     nodes, scaler, params = fit_model(spark, data_dir)
@@ -381,6 +405,7 @@ def q_fit_forest(spark, data_dir, out=None):
     )
 
 
+@saves_result
 def q_anomaly_scores(spark, data_dir, version="v2"):
     return scored(spark, data_dir, version, smooth=False).select(*KEY, "anomaly_score")
 
@@ -391,6 +416,7 @@ def _calibration_scores(spark, data_dir, version):
     return m, train.select(score_column(m).alias("anomaly_score"))
 
 
+@writes_result
 def q_calibrate_threshold(spark, data_dir, version="v2", contamination=None):
     m, scores = _calibration_scores(spark, data_dir, version)
     c = m.contamination if contamination is None else contamination
@@ -401,6 +427,7 @@ def q_calibrate_threshold(spark, data_dir, version="v2", contamination=None):
     )
 
 
+@saves_result
 def q_approx_threshold(spark, data_dir, version="v2", contamination=None, accuracy=10_000):
     m, scores = _calibration_scores(spark, data_dir, version)
     c = m.contamination if contamination is None else contamination
@@ -412,12 +439,14 @@ def q_approx_threshold(spark, data_dir, version="v2", contamination=None, accura
     )
 
 
+@saves_result
 def q_predict_anomalies(spark, data_dir, version="v2"):
     return scored(spark, data_dir, version, smooth=False).select(
         *KEY, "anomaly_score", "anomaly_prediction", "is_anomaly"
     )
 
 
+@saves_result
 def q_smooth_anomalies(spark, data_dir, version="v2", window=None):
     m = model(spark, data_dir, version)
     raw = score_features(featurize(cleaned(spark, data_dir)), m, smooth=False)
@@ -425,6 +454,7 @@ def q_smooth_anomalies(spark, data_dir, version="v2", window=None):
     return smooth_flags(raw, w).select(*KEY, "is_anomaly")
 
 
+@saves_result
 def q_model_summary(spark, data_dir):
     nodes, scaler, params = model_store.read_model_tables(spark, data_dir)
     sizes = nodes.groupBy("model_version").agg(
@@ -437,11 +467,13 @@ def q_model_summary(spark, data_dir):
         .join(sizes, "model_version", "left")
     )
     fitted = model_store.versions_with_nodes(nodes)
+    rows = featurize(cleaned(spark, data_dir), risk=False) if fitted else None
     metric_rows = []
     for r in params.select("model_version").collect():
         v = r[0]
         if v in fitted:
-            m = evaluation.classification_metrics(labelled(spark, data_dir, v)).select(
+            flagged = score_features(rows, model(spark, data_dir, v))
+            m = evaluation.classification_metrics(evaluation.ground_truth(flagged)).select(
                 F.lit(v).alias("model_version"), "precision", "recall", "f1_score", "false_positive_rate"
             )
             metric_rows.append(m)
@@ -482,43 +514,46 @@ def q_model_roundtrip(spark, data_dir, out=None):
 # --- risk and alerts -------------------------------------------------------------------
 
 
-def _risk_parts(spark, data_dir):
-    """Rows with vitals (cleaned), indices, slopes and confidence; no model."""
-    return featurize(cleaned(spark, data_dir)).drop(CHUNK)
-
-
+@saves_result
 def q_vital_severity(spark, data_dir):
     return _prefer(spark, data_dir).select(*KEY, vital_severity().alias("vital_severity"))
 
 
+@saves_result
 def q_rolling_slope(spark, data_dir):
     return rolling_slope(prefer_cleaned(cleaned(spark, data_dir))).select(
         *KEY, "heart_rate_slope", "spo2_slope", "sbp_slope"
     )
 
 
+@saves_result
 def q_trend_score(spark, data_dir):
-    return _risk_parts(spark, data_dir).select(*KEY, trend_score().alias("trend_score"))
+    return rolling_slope(prefer_cleaned(cleaned(spark, data_dir))).select(*KEY, trend_score().alias("trend_score"))
 
 
+@saves_result
 def q_combination_score(spark, data_dir):
     df = _prefer(spark, data_dir)
     return df.select(*KEY, combination_score(df.columns).alias("combination_score"))
 
 
+@saves_result
 def q_anomaly_component(spark, data_dir, version="v2"):
     df = scored(spark, data_dir, version, smooth=False)
     return df.select(*KEY, anomaly_component(df.columns).alias("anomaly_component"))
 
 
+@saves_result
 def q_risk_level(spark, data_dir, version="v2"):
     return scored(spark, data_dir, version).select(*KEY, "risk_score", "risk_level")
 
 
+@saves_result
 def q_data_confidence(spark, data_dir):
-    return _risk_parts(spark, data_dir).select(*KEY, "confidence")
+    return data_confidence(prefer_cleaned(cleaned(spark, data_dir))).select(*KEY, "confidence")
 
 
+@saves_result
 def q_risk_score(spark, data_dir, version="v2"):
     return scored(spark, data_dir, version).select(*KEY, "risk_score", "risk_level", "confidence")
 
@@ -528,18 +563,22 @@ def _alerting(spark, data_dir, version="v2", suppress_threshold=0.5):
     return df.withColumn("alert_reason", alert_reason(df.columns))
 
 
+@saves_result
 def q_should_alert(spark, data_dir, version="v2", suppress_threshold=0.5):
     return _alerting(spark, data_dir, version, suppress_threshold).select(*KEY, "should_alert")
 
 
+@saves_result
 def q_alert_reasons(spark, data_dir, version="v2"):
     return _alerting(spark, data_dir, version).select(*KEY, "should_alert", "alert_reason")
 
 
+@saves_result
 def q_simple_alert(spark, data_dir, version="v2"):
     return scored(spark, data_dir, version).select(*KEY, simple_alert().alias("simple_alert"))
 
 
+@writes_result
 def q_score_with_model(spark, data_dir, version="v2", out=None):
     """Score all readings with a stored version and save the scored table."""
     path = _out(spark, out, f"scored_{version}")
@@ -547,6 +586,7 @@ def q_score_with_model(spark, data_dir, version="v2", out=None):
     return spark.read.parquet(path)
 
 
+@writes_result
 def q_train_and_score(spark, data_dir, out=None):
     """Fit v1 (contamination 0.10) and v2 (0.05, smoothing 30); save both prediction tables.
 
@@ -557,11 +597,15 @@ def q_train_and_score(spark, data_dir, out=None):
     feats = featurize(cleaned(spark, data_dir))
     fitted = fit_models(spark, feats, {"v1": (0.10, None), "v2": (0.05, 30)})
 
-    result = None
+    result, rows = None, None
     for version, (n, s, p) in fitted.items():
         model_store.save_model_tables(n, s, p, f"{path}/model_{version}", version)
         m = model_store.load_model(n, s, p, version)
-        preds = risk_columns(score_features(feats, m)).select(*SCORED_COLUMNS)
+        # Versions share their trees, so the rows are scored once.
+        rows = score_features(feats, m, smooth=False) if rows is None else rows
+        preds = flag_scores(rows, m)
+        preds = smooth_flags(preds, m.smoothing_window) if m.smoothing_window else preds
+        preds = risk_columns(preds).select(*SCORED_COLUMNS)
         preds.write.mode("overwrite").parquet(f"{path}/predictions_{version}")
         result = spark.read.parquet(f"{path}/predictions_{version}").withColumn("model_version", F.lit(version))
     return result
@@ -574,31 +618,40 @@ def q_ground_truth(spark, data_dir):
     return evaluation.ground_truth(numbered(spark, data_dir)).select(*KEY, "ground_truth")
 
 
+@saves_result
 def q_classification_metrics(spark, data_dir, version="v2"):
     return evaluation.classification_metrics(labelled(spark, data_dir, version))
 
 
+@saves_result
 def q_confusion_matrix(spark, data_dir, version="v2"):
     return evaluation.confusion_matrix(labelled(spark, data_dir, version))
 
 
+@saves_result
 def q_metrics_by_scenario(spark, data_dir, version="v2"):
     return evaluation.metrics_by_scenario(labelled(spark, data_dir, version))
 
 
+@saves_result
 def q_alert_latency(spark, data_dir, version="v2"):
     return evaluation.alert_latency(labelled(spark, data_dir, version))
 
 
+@saves_result
 def q_failure_cases(spark, data_dir, version="v2", n=3):
     return evaluation.failure_cases(labelled(spark, data_dir, version), n)
 
 
+@saves_result
 def q_compare_models(spark, data_dir):
     """v1 against smoothed v2 on false alarms, precision and recall, from one feature pass."""
     m1, m2 = model(spark, data_dir, "v1"), model(spark, data_dir, "v2")
-    feats = impute_chunked(featurize(cleaned(spark, data_dir))).drop(CHUNK)
-    both = feats.withColumn("_s1", score_column(m1)).withColumn("_s2", score_column(m2))
+    feats = impute_chunked(featurize(cleaned(spark, data_dir), risk=False)).drop(CHUNK)
+    both = feats.withColumn("_s1", score_column(m1))
+    both = both.withColumn("_s2", F.col("_s1") if same_scores(m1, m2) else score_column(m2))
+    kept = ["patient_id", SEQ, "timestamp", "scenario", "event_time_sec", "_s1", "_s2"]
+    both = materialize(both.select(*kept), "scores")
     both = both.withColumn("_f1", F.col("_s1") < F.lit(m1.threshold)).withColumn(
         "is_anomaly", F.col("_s2") < F.lit(m2.threshold)
     )
@@ -624,6 +677,7 @@ def q_compare_models(spark, data_dir):
     )
 
 
+@writes_result
 def q_evaluate_model(spark, data_dir, version="v1", out=None):
     """Score with v1 and report metrics; save latency, per-scenario metrics and failure cases."""
     path = _out(spark, out, f"evaluate_{version}")
@@ -643,20 +697,24 @@ def _explained(spark, data_dir):
     return scored(spark, data_dir, "v2")
 
 
+@saves_result
 def q_vital_contributions(spark, data_dir):
     cols = ["hr_contribution", "spo2_contribution", "bp_contribution", "total_contribution"]
     return explain.vital_contributions(_explained(spark, data_dir)).select(*KEY, *cols)
 
 
+@saves_result
 def q_simple_severity(spark, data_dir):
     return explain.simple_severity(_explained(spark, data_dir)).select(*KEY, "simple_severity")
 
 
+@saves_result
 def q_abnormality_scores(spark, data_dir):
     out = explain.abnormality_scores(_explained(spark, data_dir), prefix="_ab_")
     return out.select(*KEY, *[F.col(f"_ab_{s}").alias(s) for s in explain.SIGNALS])
 
 
+@saves_result
 def q_abnormality_grid(spark, data_dir):
     return explain.abnormality_grid(_explained(spark, data_dir))
 
@@ -665,10 +723,12 @@ def _with_simple_alert(spark, data_dir):
     return _explained(spark, data_dir).select(*SCORED_COLUMNS).withColumn("simple_alert", simple_alert())
 
 
+@saves_result
 def q_first_alerts(spark, data_dir):
     return explain.first_alerts(_with_simple_alert(spark, data_dir))
 
 
+@writes_result
 def q_explain_predictions(spark, data_dir, out=None):
     """Abnormality grid of v2-scored readings; saves contributions and first alerts."""
     path = _out(spark, out, "explain")
@@ -736,6 +796,7 @@ def q_fault_detection_recall(spark, data_dir, seed=11):
     return rows.select(F.explode(cells).alias("c")).select("c.*")
 
 
+@saves_result
 def q_repair_accuracy(spark, data_dir, p=0.05, seed=13):
     """Blank known values of every channel, repair by interpolation, report the error per channel."""
     # Values of flagged readings may be wrong themselves and are no measure.
@@ -777,10 +838,12 @@ def q_artifact_summary(spark, data_dir):
     return reports.artifact_summary(_flags(spark, data_dir))
 
 
+@saves_result
 def q_patient_risk_summary(spark, data_dir, version="v2"):
     return reports.patient_risk_summary(scored(spark, data_dir, version))
 
 
+@saves_result
 def q_describe_by_scenario(spark, data_dir):
     return reports.describe_by_scenario(readings(spark, data_dir))
 
@@ -793,18 +856,22 @@ def q_dataset_manifest(spark, data_dir, out=None):
     return m
 
 
+@saves_result
 def q_residual_nulls(spark, data_dir):
     return reports.residual_nulls(cleaned(spark, data_dir))
 
 
+@saves_result
 def q_residual_invalid(spark, data_dir):
     return reports.residual_invalid(cleaned(spark, data_dir))
 
 
+@saves_result
 def q_signal_preservation(spark, data_dir):
     return reports.signal_preservation(cleaned(spark, data_dir))
 
 
+@writes_result
 def q_verify_cleaning(spark, data_dir, out=None):
     """Audit of the cleaned table; saves per-patient preservation and the overall artifact rate."""
     path = _out(spark, out, "verify_cleaning")
@@ -822,6 +889,7 @@ def q_verify_cleaning(spark, data_dir, out=None):
 # --- service scoring ---------------------------------------------------------------------------------
 
 
+@writes_result
 def q_score_readings(spark, data_dir, now=None, out=None):
     """Score single-reading requests; save predictions and the quarantines."""
     now = now or request_now(spark, data_dir)
@@ -833,6 +901,7 @@ def q_score_readings(spark, data_dir, now=None, out=None):
     return spark.read.parquet(f"{path}/predictions")
 
 
+@writes_result
 def q_score_batches(spark, data_dir, now=None, out=None):
     """Score batch requests, each with its own readings as history; save predictions and quarantines."""
     now = now or request_now(spark, data_dir)
@@ -844,6 +913,7 @@ def q_score_batches(spark, data_dir, now=None, out=None):
     return spark.read.parquet(f"{path}/predictions")
 
 
+@writes_result
 def q_format_predictions(spark, data_dir, now=None, out=None):
     """Single and batch predictions as records; saved as JSON lines."""
     now = now or request_now(spark, data_dir)
@@ -854,7 +924,7 @@ def q_format_predictions(spark, data_dir, now=None, out=None):
     records = single.unionByName(batch)
     path = _out(spark, out, "predictions_json")
     records.write.mode("overwrite").json(path)
-    return records
+    return spark.read.schema(records.schema).json(path)
 
 
 def _request_files(data_dir: str) -> str:

@@ -129,8 +129,9 @@ def split_requests(requests: DataFrame, now) -> tuple[DataFrame, DataFrame, Data
     """Parse and check requests: ``(accepted, rejected, broken)``.
 
     Rejected readings keep their violations; broken bodies keep a reason.
+    All three read one saved parse.
     """
-    parsed, broken = parse_requests(requests, now)
+    parsed, broken = parse_requests(requests, now, checkpoint=True)
     checked = validate_readings(parsed)
     accepted = checked.where(F.col("accepted")).drop("accepted", "violations")
     rejected = checked.where(~F.col("accepted"))

@@ -6,7 +6,11 @@ cluster names in ``spark.checkpoint.dir``, which every executor can reach.
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +45,56 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/vitalspark/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Stage tables that the running job has written, if it removes them itself.
+_stages: ContextVar[list[str] | None] = ContextVar("stages", default=None)
+
+
+@contextmanager
+def own_stages(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that :func:`materialize` writes in this block.
+
+    Whatever is needed afterwards has to be saved elsewhere before it ends.
+    """
+    paths: list[str] = []
+    token = _stages.set(paths)
+    try:
+        yield
+    finally:
+        _stages.reset(token)
+        context = spark.sparkContext
+        for p in paths:
+            path = context._jvm.org.apache.hadoop.fs.Path(p)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def writes_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a job that returns a table it has written: its stages go at the end."""
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, *args, **options) -> DataFrame:
+        with own_stages(spark):
+            return job(spark, *args, **options)
+
+    return run
+
+
+def saves_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Saves what a job returns, so that the stages it reads can go."""
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, *args, **options) -> DataFrame:
+        outer = _stages.get()
+        with own_stages(spark):
+            result = job(spark, *args, **options)
+            token = _stages.set(outer)
+            try:
+                return materialize(result, "result")
+            finally:
+                _stages.reset(token)
+
+    return run
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
@@ -52,5 +106,8 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     nothing is cached).
     """
     path = new_location(df.sparkSession, f"tmp-{name}")
+    stages = _stages.get()
+    if stages is not None:
+        stages.append(path)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
