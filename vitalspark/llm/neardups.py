@@ -5,7 +5,8 @@ sets into common buckets.  The same values are folded into a parity bitmap (an
 odd sketch): the number of differing bits of two bitmaps estimates a high
 similarity precisely, which sorts out most chance meetings before the full
 sets are compared.  Inside a bucket everything is compared with one centre
-first; only what is still unconnected afterwards is compared with the rest.
+first; only what is still unconnected afterwards is compared with the rest,
+block by block, so that no list of all pairs arises.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from vitalspark.session import materialize
 
 SKETCH_WORDS = 8
 SKETCH_BITS = 64 * SKETCH_WORDS
+# Shingles of a bucket that are compared in one block.
+BLOCK_SHINGLES = 100_000
 
 
 @dataclass(frozen=True)
@@ -146,6 +149,60 @@ def confirmed(pairs: DataFrame, docs: DataFrame, like: Similarity, id_col: str,
     return with_b.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {id_type}, b {id_type}")
 
 
+def links_between(members: DataFrame, docs: DataFrame, like: Similarity, id_col: str, text_col: str) -> DataFrame:
+    """Links (a, b) between different components that meet in a bucket.
+
+    ``members`` has ``bucket``, ``id``, ``component``, ``apart`` (outside the
+    bucket's main component), ``n`` and the sketch.  A large bucket is dealt into
+    blocks, and every two blocks meet in a task of their own, which compares full
+    sets and passes on one link per document and component.
+    """
+    id_type = docs.schema[id_col].dataType.simpleString()
+    sketch = [f"s{i}" for i in range(SKETCH_WORDS)]
+    blocks = members.groupBy("bucket").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    dealt = (
+        members.join(blocks, "bucket")
+        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+        .join(texts, "id")
+        .select("*", other)
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        sets = [shingles(t.as_py(), like.shingle) for t in table["text"]]
+        n = np.array([len(x) for x in sets])
+        vocabulary, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        codes = np.split(codes, np.cumsum(n)[:-1])
+        bits = np.stack([table[s].to_numpy().view(np.uint64) for s in sketch], axis=1)
+        component = np.unique(table["component"].to_numpy(), return_inverse=True)[1]
+        apart, block = table["apart"].to_numpy(), table["block"].to_numpy()
+        alone = table["low"][0] == table["high"][0]
+        marked = np.zeros(len(vocabulary), dtype=np.int64)
+        a, b = [], []
+        for x in np.flatnonzero(apart):
+            may = (component != component[x]) & (~apart | (component < component[x]))
+            may &= 100 * np.minimum(n, n[x]) >= like.percent * np.maximum(n, n[x])
+            if not alone:
+                may &= block != block[x]
+            y = np.flatnonzero(may)
+            y = y[np.bitwise_count(bits[y] ^ bits[x]).sum(axis=1) <= like.most_differing()]
+            if not len(y):
+                continue
+            marked[codes[x]] = 1
+            both = np.add.reduceat(marked[np.concatenate([codes[i] for i in y])], np.cumsum(n[y]) - n[y])
+            marked[codes[x]] = 0
+            y = y[100 * both >= like.percent * (n[x] + n[y] - both)]
+            y = y[np.unique(component[y], return_index=True)[1]]
+            a.append(np.full(len(y), x))
+            b.append(y)
+        a, b = (pa.array(np.concatenate([np.empty(0, dtype=np.int64), *i])) for i in (a, b))
+        return pa.table({"a": table["id"].take(a), "b": table["id"].take(b)})
+
+    return dealt.groupBy("bucket", "low", "high").applyInArrow(compare, f"a {id_type}, b {id_type}")
+
+
 def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups documents that are linked directly or through others.
 
@@ -186,14 +243,9 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity(), id_col: st
     of = found.select(F.col("node").alias("_n"), F.col("component"))
     at = members.where("size > 2").join(of, F.col("id") == F.col("_n"), "left").select("bucket", "id", "centre", F.coalesce("component", "id").alias("component"))
     main = at.where("id = centre").select("bucket", F.col("component").alias("main"))
-    apart = at.join(main, "bucket").where("component != main").select("bucket", "id", "component")
-    apart = materialize(apart.join(sketches, "id"), "apart")
-    there = at.join(apart.select("bucket").distinct(), "bucket", "left_semi").select("bucket", "id", "component").join(sketches, "id")
-    # The sketches are part of the join's condition: other pairs never leave it.
-    meets = (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & (F.col("y.id") != F.col("x.id"))
-    rest = apart.alias("x").join(there.alias("y"), meets & alike(like))
-    more = rest.select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
-    more = materialize(confirmed(materialize(more, "pairs"), docs, like, id_col, text_col), "links")
+    at = materialize(at.drop("centre").join(main, "bucket").withColumn("apart", F.col("component") != F.col("main")), "places")
+    open_ = at.where("apart").select("bucket").distinct()
+    more = materialize(links_between(at.join(open_, "bucket", "left_semi").join(nodes.drop("buckets"), "id"), docs, like, id_col, text_col), "links")
     if more.limit(1).count():
         found = materialize(components(links.unionByName(more)), "components")
     named = first.join(found, F.col("first") == F.col("node"), "left").select("same", F.coalesce("component", "first").alias("component"))
