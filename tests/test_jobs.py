@@ -7,6 +7,7 @@ from vitalspark.config import ForestConfig
 from vitalspark.operators import reports
 from vitalspark.operators.forest import fit_forest
 from vitalspark.plans import jobs
+from vitalspark.sources.readings import write_stage
 
 
 def test_explanations_hold_all_six_signals(spark, data_root):
@@ -41,3 +42,19 @@ def test_forest_over_neighbouring_doubles(spark):
     training = spark.createDataFrame(rows, "patient_id long, seq long, x array<double>")
     nodes = fit_forest(training, 8, ForestConfig(n_trees=3, sample_size=8)).collect()
     assert len(nodes) == 3 and all(r["split"] is None for r in nodes)
+
+
+def test_own_model_csv_readings_and_saved_scores(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    jobs.q_fit_forest(spark, folder, out=f"{tmp_path}/model")
+    write_stage(jobs.readings(spark, folder), f"{tmp_path}/vitals.csv", "csv")
+    own = {"version": "fitted", "model_dir": f"{tmp_path}/model"}
+    want = jobs.q_score_with_model(spark, folder, out=f"{tmp_path}/scored", **own)
+    got = jobs.q_score_with_model(spark, "no-such-folder", source=f"{tmp_path}/vitals.csv", **own)
+    assert want.count() == got.count() > 0
+    key = ["patient_id", "seq", "anomaly_score"]
+    assert got.select(*key).exceptAll(want.select(*key)).isEmpty()
+    # Saved scores are evaluated without the folder they came from.
+    metrics = jobs.q_evaluate_model(spark, "no-such-folder", scored_table=f"{tmp_path}/scored").first()
+    assert 0 < metrics["recall"] <= 1
+    assert jobs.q_explain_predictions(spark, "no-such-folder", scored_table=f"{tmp_path}/scored").count() > 0

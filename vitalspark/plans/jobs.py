@@ -103,8 +103,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_readings(spark, f"{data_dir}/vitals.parquet")
+def readings(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    """The folder's readings, or those of ``source``: Parquet, or CSV if it ends in .csv."""
+    path = source or f"{data_dir}/vitals.parquet"
+    return read_readings(spark, path, fmt="csv" if path.rstrip("/").endswith(".csv") else "parquet")
 
 
 def numbered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,14 +126,22 @@ def served_model(spark: SparkSession, data_dir: str) -> model_store.ForestModel:
     return model_store.load_served(*model_store.read_model_tables(spark, data_dir))
 
 
-def scored(spark: SparkSession, data_dir: str, version: str = "v2", smooth: bool = True) -> DataFrame:
+def scored(
+    spark: SparkSession,
+    data_dir: str,
+    version: str = "v2",
+    smooth: bool = True,
+    model_dir: str | None = None,
+    source: str | None = None,
+) -> DataFrame:
     """Readings flagged, repaired, scored with a stored version and rated.
 
     The flag is smoothed when the version has a smoothing window and
-    ``smooth`` is set; risk always uses the unsmoothed score.
+    ``smooth`` is set; risk always uses the unsmoothed score.  The model comes
+    from ``model_dir`` and the readings from ``source`` where these are given.
     """
-    m = model(spark, data_dir, version)
-    s = score_features(featurize(cleaned(spark, data_dir)), m, smooth=smooth)
+    m = model(spark, model_dir or data_dir, version)
+    s = score_features(featurize(clean_recordings(readings(spark, data_dir, source))), m, smooth=smooth)
     return risk_columns(s)
 
 
@@ -579,11 +589,18 @@ def q_simple_alert(spark, data_dir, version="v2"):
 
 
 @writes_result
-def q_score_with_model(spark, data_dir, version="v2", out=None):
-    """Score all readings with a stored version and save the scored table."""
+def q_score_with_model(spark, data_dir, version="v2", out=None, model_dir=None, source=None):
+    """Score all readings with a stored version and save the scored table.
+
+    ``model_dir`` is a folder that a fitting job wrote; ``source`` names other
+    readings than the folder's.
+    """
     path = _out(spark, out, f"scored_{version}")
-    scored(spark, data_dir, version).select(*SCORED_COLUMNS).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    scored(spark, data_dir, version, model_dir=model_dir, source=source).select(
+        *SCORED_COLUMNS, "event_time_sec"
+    ).write.mode("overwrite").parquet(path)
+    # The onset of an event is saved for evaluation and is no part of the result.
+    return spark.read.parquet(path).select(*SCORED_COLUMNS)
 
 
 @writes_result
@@ -678,11 +695,15 @@ def q_compare_models(spark, data_dir):
 
 
 @writes_result
-def q_evaluate_model(spark, data_dir, version="v1", out=None):
-    """Score with v1 and report metrics; save latency, per-scenario metrics and failure cases."""
+def q_evaluate_model(spark, data_dir, version="v1", out=None, scored_table=None):
+    """Score with v1 and report metrics; save latency, per-scenario metrics and failure cases.
+
+    A ``scored_table`` that a scoring job saved is evaluated as it is.
+    """
     path = _out(spark, out, f"evaluate_{version}")
     labels_path = f"{path}/labelled"
-    labelled(spark, data_dir, version).write.mode("overwrite").parquet(labels_path)
+    rows = evaluation.ground_truth(spark.read.parquet(scored_table)) if scored_table else labelled(spark, data_dir, version)
+    rows.write.mode("overwrite").parquet(labels_path)
     lab = spark.read.parquet(labels_path)
     evaluation.alert_latency(lab).write.mode("overwrite").parquet(f"{path}/alert_latency")
     evaluation.metrics_by_scenario(lab).write.mode("overwrite").parquet(f"{path}/metrics_by_scenario")
@@ -719,8 +740,9 @@ def q_abnormality_grid(spark, data_dir):
     return explain.abnormality_grid(_explained(spark, data_dir))
 
 
-def _with_simple_alert(spark, data_dir):
-    return _explained(spark, data_dir).select(*SCORED_COLUMNS).withColumn("simple_alert", simple_alert())
+def _with_simple_alert(spark, data_dir, scored_table=None):
+    rows = spark.read.parquet(scored_table) if scored_table else _explained(spark, data_dir)
+    return rows.select(*SCORED_COLUMNS).withColumn("simple_alert", simple_alert())
 
 
 @saves_result
@@ -729,11 +751,12 @@ def q_first_alerts(spark, data_dir):
 
 
 @writes_result
-def q_explain_predictions(spark, data_dir, out=None):
-    """Abnormality grid of v2-scored readings; saves contributions and first alerts."""
+def q_explain_predictions(spark, data_dir, out=None, scored_table=None):
+    """Abnormality grid of v2-scored readings, or of a saved ``scored_table``;
+    saves contributions and first alerts."""
     path = _out(spark, out, "explain")
     base_path = f"{path}/scored"
-    _with_simple_alert(spark, data_dir).write.mode("overwrite").parquet(base_path)
+    _with_simple_alert(spark, data_dir, scored_table).write.mode("overwrite").parquet(base_path)
     base = spark.read.parquet(base_path)
     contrib = explain.vital_contributions(base).select(
         *KEY, "hr_contribution", "spo2_contribution", "bp_contribution", "total_contribution", "risk_score", "simple_alert"
