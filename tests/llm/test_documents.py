@@ -154,6 +154,22 @@ def test_mix_meets_targets_in_whole_copies(spark):
         assert abs(taken[s] - target[s]) <= 1
 
 
+@pytest.mark.parametrize(("n_short", "share"), [(500, 0.75), (500, 1.2), (190, 0.5)])
+def test_mix_meets_targets_beside_a_very_long_document(spark, n_short, share):
+    texts = ["w " * (20 + i * 37 % 381) for i in range(n_short)] + ["w " * 100_000]
+    got = mixing.mix(table(spark, texts), share=share).collect()
+    assert {r["copies"] for r in got} <= {0, 1, 2}
+    assert sum(r["copies"] * r["size"] for r in got) == pytest.approx(got[0]["target"], rel=1e-3)
+
+
+def test_a_long_document_gives_way_to_short_ones(spark):
+    # The long document alone exceeds the target, which the others can meet.
+    rows = [(0, 100, 400, 0.0, 70_000.0), (0, 100_000, 1, 1.0, 70_000.0)]
+    classes = spark.createDataFrame(rows, "nth long, size long, n long, rate double, target double")
+    got = {r["size"]: r["taken_docs"] for r in mixing.round_copies(classes).collect()}
+    assert got == {100: 700, 100_000: 0}
+
+
 def test_languages_of_whole_and_mixed_texts(spark):
     english = "the cat and the dog sat with that other thing there"
     german = "der hund und die katze sitzen nicht auf dem schönen tisch"

@@ -21,8 +21,8 @@ from vitalspark.session import materialize
 MOST_COPIES = 2
 # A source's words count as met within this share of its target.
 TOLERANCE = 1e-9
-# Passes that trade single documents to come closer to a source's target.
-REPAIRS = 6
+# Whole copies that miss a source's target by less than this share stay as they are.
+NEAR = 1e-3
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float) -> DataFrame:
@@ -94,27 +94,60 @@ def tilt(classes: DataFrame, sources: DataFrame) -> DataFrame:
     return state.drop("_high", "_low", "_met")
 
 
+def fill(classes: DataFrame) -> DataFrame:
+    """Gives or takes documents, the longest first, until none fits any more.
+
+    Adds ``_lack``, the words that each source still misses, or has too many
+    if negative.  One step serves all sizes for which the lack suffices; what
+    is left is then smaller than the last size served.
+    """
+    source = Window.partitionBy("nth")
+    longer = source.orderBy(F.col("size").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    lack, size = F.abs("_lack"), F.col("size")
+    while True:
+        out = classes.withColumn("_lack", F.max("target").over(source) - F.sum(F.col("taken_docs") * size).over(source))
+        room = F.when(F.col("_lack") > 0, MOST_COPIES * F.col("n") - F.col("taken_docs")).otherwise(F.col("taken_docs"))
+        out = materialize(out.withColumn("_room", F.when((size > 0) & (size <= lack), room).otherwise(0)), "copies")
+        if not out.where("_room > 0").limit(1).count():
+            return out.drop("_room")
+        rest = F.greatest(F.lit(0.0), lack - F.coalesce(F.sum(F.col("_room") * size).over(longer), F.lit(0)))
+        move = F.when(F.col("_room") > 0, F.least("_room", F.floor(rest / size)) * F.signum("_lack").cast("long")).otherwise(0)
+        classes = out.withColumn("taken_docs", F.col("taken_docs") + move).drop("_lack", "_room")
+
+
 def round_copies(classes: DataFrame) -> DataFrame:
     """Whole numbers of ``taken_docs`` per class from real ``rate``s.
 
     Running sums over a source's sizes are rounded, so that errors cancel
-    along the order; then classes of fitting size give or take documents
-    until the rest is smaller than any document that could still change it.
+    along the order; then documents that fit are given or taken.  Where a
+    source still misses its target, one document longer than the lack is
+    traded for shorter ones, as long as that brings it closer.
     """
-    by_size = Window.partitionBy("nth").orderBy("size").rowsBetween(Window.unboundedPreceding, 0)
     source = Window.partitionBy("nth")
+    by_size = source.orderBy("size").rowsBetween(Window.unboundedPreceding, 0)
+    shorter = source.orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
     upto = F.sum(F.col("n") * F.col("rate")).over(by_size)
     most = MOST_COPIES * F.col("n")
     whole = F.floor(upto + 0.5) - F.floor(F.greatest(F.lit(0.0), upto - F.col("n") * F.col("rate")) + 0.5)
-    out = classes.withColumn("taken_docs", F.greatest(F.lit(0), F.least(most, whole)))
-    for _ in range(REPAIRS):
-        out = out.withColumn("_lack", F.max("target").over(source) - F.sum(F.col("taken_docs") * F.col("size")).over(source))
-        room = F.when(F.col("_lack") > 0, most - F.col("taken_docs")).otherwise(F.col("taken_docs"))
-        fits = (F.col("size") > 0) & (F.col("size") <= F.abs("_lack")) & (room > 0)
-        out = out.withColumn("_pick", F.max(F.when(fits, F.col("size"))).over(source))
-        move = F.least(room, F.floor(F.abs("_lack") / F.col("size"))) * F.signum("_lack").cast("long")
-        out = out.withColumn("taken_docs", F.col("taken_docs") + F.when(F.col("size") == F.col("_pick"), move).otherwise(0))
-    return out.drop("_lack", "_pick")
+    out = fill(classes.withColumn("taken_docs", F.greatest(F.lit(0), F.least(most, whole))))
+    lack, short = F.abs("_lack"), F.col("_lack") > 0
+    while True:
+        room = F.when(short, most - F.col("taken_docs")).otherwise(F.col("taken_docs"))
+        back = F.when(short, F.col("taken_docs")).otherwise(most - F.col("taken_docs"))
+        over = F.col("size") - lack
+        left = F.greatest(F.lit(0.0), over - F.coalesce(F.sum(back * F.col("size")).over(shorter), F.lit(0)))
+        helps = (lack > NEAR * F.col("target")) & (room > 0) & (over > 0) & (left < lack)
+        trade = F.min(F.when(helps, F.struct(left.alias("left"), "size"))).over(source)["size"]
+        tried = materialize(out.withColumn("_trade", trade).withColumnsRenamed({"taken_docs": "_held", "_lack": "_missed"}), "trades")
+        if not tried.where("_trade IS NOT NULL").limit(1).count():
+            return out.drop("_lack")
+        one = F.when(F.col("size") == F.col("_trade"), F.signum("_missed").cast("long")).otherwise(0)
+        tried = fill(tried.withColumn("taken_docs", F.col("_held") + one))
+        closer = lack < F.abs("_missed")
+        if not tried.where(closer).limit(1).count():
+            return out.drop("_lack")
+        kept = {c: F.when(closer, F.col(c)).otherwise(F.col(old)) for c, old in (("taken_docs", "_held"), ("_lack", "_missed"))}
+        out = materialize(tried.withColumns(kept).drop("_trade", "_held", "_missed"), "copies")
 
 
 def mix(
@@ -162,7 +195,7 @@ def mix(
     solved = tilt(classes, sources).select("nth", "source_size", "mean_size", "target", "tilt")
     rate = F.exp(F.least(F.lit(math.log(MOST_COPIES)), F.col("tilt") * F.col("size") / F.col("mean_size")))
     rate = F.when(F.col("size") == 0, 1.0).when(F.col("target") <= 0, 0.0).otherwise(rate)
-    counted = materialize(round_copies(classes.join(solved, "nth").withColumn("rate", rate)), "copies")
+    counted = round_copies(classes.join(solved, "nth").withColumn("rate", rate))
     # A class's documents have consecutive ranks, and its copies are dealt
     # out evenly among them.
     j = F.col("rank") - F.col("_first")
