@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vitalspark.llm import packing
+from vitalspark.llm import packing, stages
 
 CAPACITY = 20
 
@@ -89,3 +89,13 @@ def test_pieces_hold_the_tokenizers_ids(spark, ranks):
         ids = [*plain.encode(text or "", add_special_tokens=False).ids, 0]
         assert b"".join(r["ids"] for r in got[i]) == np.array(ids, dtype="<u4").tobytes()
         assert all(r["length"] == 16 for r in got[i][1:]) and got[i][0]["start"] == 0
+
+
+def test_sequences_hold_the_ids_of_every_text(spark, ranks):
+    texts = ["one two three", "one two three", "word " * 50, None]
+    docs = spark.createDataFrame([(1, t) for t in texts], "doc_id long, text string")
+    got = stages.as_sequences(docs, ranks, capacity=16).collect()
+    check_layout(got, 16)
+    assert all(len(r["ids"]) == 4 * r["length"] for r in got)
+    want = packing.token_pieces(docs, ranks, capacity=16).collect()
+    assert sorted((r["piece"], bytes(r["ids"])) for r in got) == sorted((r["piece"], bytes(r["ids"])) for r in want)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.llm import language, mixing, neardups, passages, privacy, quality, search, sharding, stages
+from vitalspark.llm import language, mixing, neardups, packing, passages, privacy, quality, search, sharding, stages
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,8 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
-    return stages.as_sequences(documents(spark, data_dir), capacity=2048)
+    pieces = packing.token_pieces(documents(spark, data_dir), stages.vocabulary(), capacity=2048)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalspark.llm import language, mixing, neardups, packing, privacy
+from vitalspark.session import materialize
 
 
 def with_language(docs: DataFrame) -> DataFrame:
@@ -46,12 +47,19 @@ def in_proportion(docs: DataFrame) -> DataFrame:
     return docs.join(copies, F.col("doc_id") == F.col("_id")).select(*docs.columns)
 
 
+def vocabulary() -> str:
+    """The tokenizer's ranks: byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def as_sequences(docs: DataFrame, rank_file: str | None = None, capacity: int = 2048) -> DataFrame:
-    """Places every document in training sequences of ``capacity`` tokens.
+    """Token ids of every document with their places in training sequences of
+    ``capacity`` tokens.
 
     ``rank_file`` holds the tokenizer's vocabulary as ranks and defaults to
-    byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names.
+    :func:`vocabulary`.  Places are found without the ids, which join them last.
     """
-    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = packing.token_pieces(docs, rank_file, capacity)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
+    pieces = packing.token_pieces(docs, rank_file or vocabulary(), capacity)
+    pieces = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()), "token-ids")
+    placed = packing.pack(pieces.drop("ids"), capacity)
+    return placed.join(pieces.select("_row", "ids"), "_row").drop("_row")
