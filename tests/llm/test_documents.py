@@ -162,6 +162,19 @@ def test_mix_meets_targets_beside_a_very_long_document(spark, n_short, share):
     assert sum(r["copies"] * r["size"] for r in got) == pytest.approx(got[0]["target"], rel=1e-3)
 
 
+def test_repeated_rows_and_missing_ids_are_documents_of_their_own(spark):
+    texts = [BASE] * 6 + [f"{i} " * 30 for i in range(4)]
+    ids = [5] * 4 + [None, 3] + [None, None, 8, 8]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in zip(ids, texts, strict=True)], "doc_id long, text string, lang string, source string")
+    words = sum(len(t.split()) for t in texts)
+    mixed = stages.in_proportion(docs).collect()
+    assert abs(sum(len(r["text"].split()) for r in mixed) - 1.5 * words) <= 30
+    assert max(Counter(r["text"] for r in mixed if r["text"] != BASE).values()) <= 2
+    assert None in {r["doc_id"] for r in mixed}
+    left = stages.without_near_duplicates(docs).collect()
+    assert Counter((r["doc_id"], r["text"]) for r in left) == Counter([(3, BASE), *zip(ids[6:], texts[6:], strict=True)])
+
+
 def test_a_long_document_gives_way_to_short_ones(spark):
     # The long document alone exceeds the target, which the others can meet.
     rows = [(0, 100, 400, 0.0, 70_000.0), (0, 100_000, 1, 1.0, 70_000.0)]

@@ -16,6 +16,11 @@ from vitalspark.llm import language, mixing, neardups, packing, privacy
 from vitalspark.session import materialize
 
 
+def with_rows(docs: DataFrame) -> DataFrame:
+    """Saved ``docs`` with ``_row``, which tells rows apart that have no id or the same."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def with_language(docs: DataFrame) -> DataFrame:
     """Drops documents without any language and labels those that had no label.
 
@@ -28,9 +33,17 @@ def with_language(docs: DataFrame) -> DataFrame:
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """Keeps the document with the smallest id of each group that shares 80
-    percent of its five-word shingles."""
-    gone = neardups.near_duplicates(docs, neardups.Similarity(shingle=5, percent=80)).where(~F.col("kept"))
-    return docs.join(gone.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    percent of its five-word shingles.
+
+    Of rows that repeat this id one stays; documents without an id come last.
+    """
+    rows = with_rows(docs)
+    groups = neardups.near_duplicates(rows, neardups.Similarity(shingle=5, percent=80), id_col="_row").select("_row", "component_id")
+    members = materialize(rows.select("_row", "doc_id", F.xxhash64("text").alias("_digest")).join(groups, "_row"), "members")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_digest", "_row"))["_row"]
+    kept = members.groupBy("component_id").agg(F.count("*").alias("_n"), first.alias("_first")).where("_n > 1")
+    gone = members.join(kept, "component_id").where("_row != _first").select("_row")
+    return rows.join(gone, "_row", "left_anti").select(*docs.columns)
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:
@@ -43,8 +56,12 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
 
 def in_proportion(docs: DataFrame) -> DataFrame:
     """Takes each document as often as the mix of its source asks for."""
-    copies = mixing.mix(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("_id")).select(*docs.columns)
+    rows = with_rows(docs)
+    # Documents of one size take their turns by id, whatever files they lie in.
+    turn = F.struct("doc_id", F.xxhash64("text").alias("_digest"), "_row")
+    mixed = mixing.mix(rows.withColumn("_turn", turn), id_col="_turn").where("copies > 0")
+    copies = mixed.select(F.col("_turn._row").alias("_row"), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
+    return rows.join(copies, "_row").select(*docs.columns)
 
 
 def vocabulary() -> str:
