@@ -238,3 +238,15 @@ def test_words_that_give_an_entity_away_are_masked(spark):
     got = {r["doc_id"]: r for r in privacy.sanitise(table(spark, texts)).collect()}
     assert "Zebulon" not in got[0]["text"] and "bridge" in got[0]["text"]
     assert got[10]["text"] == texts[10]
+
+
+def test_revealing_words_are_masked_in_the_whole_text(spark):
+    # Made up for the test: the name also stands far from the address, and
+    # one text has the address with no word beside it.
+    far = " and then some more of the river" * 5
+    texts = [f"w{i} built by Zebulon zeb@mail.example near the{i} river{far} said zebulon{far}" for i in range(5)]
+    texts += [f"Zebulon{far}{' 1' * 40} zeb@mail.example{' 1' * 40}", "Zebulon alone" + far]
+    texts += ["the river was near the bridge and then some more of said built " * 20] * 20
+    got = {r["doc_id"]: r["text"] for r in privacy.sanitise(table(spark, texts)).collect()}
+    assert not any("zebulon" in got[i].lower() for i in range(6))
+    assert got[6] == texts[6] and "river" in got[0]

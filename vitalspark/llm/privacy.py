@@ -118,8 +118,8 @@ def base_spans(text: Column) -> Column:
 
 def neighbours(docs: DataFrame, reach: int) -> DataFrame:
     """One row for each word within ``reach`` of an entity: ``_key``, ``entity``,
-    ``term``, ``start``, ``end`` and ``context``, a hash of what surrounds the
-    entity."""
+    ``term`` and ``context``, a hash of what surrounds the entity.  An entity
+    without such words has one row with a null ``term``."""
     entity = docs.select("_key", "_text", F.explode(base_spans(F.col("_text"))).alias("s"))
     # Texts are padded, so that a word at a window's edge is whole only if
     # another character stands on both its sides.
@@ -128,27 +128,24 @@ def neighbours(docs: DataFrame, reach: int) -> DataFrame:
     near = entity.select(
         "_key",
         F.lower("s.match").alias("entity"),
-        left.alias("left"),
-        (F.col("s.end") + 1).alias("right"),
         F.substring(padded, left + 1, F.col("s.start") + 1 - left).alias("before"),
         F.substring(padded, F.col("s.end") + 2, F.lit(reach)).alias("after"),
     ).withColumn("context", F.xxhash64("before", "after"))
 
-    def terms(side: str, offset: str) -> Column:
-        found = located(F.col(side), TERM_INSIDE, lambda m: F.lit(True))
-        return F.transform(found, lambda t: F.struct(F.lower(t["match"]).alias("term"), (t["start"] + F.col(offset) - 1).alias("start"), (t["end"] + F.col(offset) - 1).alias("end")))
-
-    return near.select("_key", "entity", "context", F.inline(F.concat(terms("before", "left"), terms("after", "right"))))
+    terms = F.concat(*[F.regexp_extract_all(side, F.lit(TERM_INSIDE), F.lit(0)) for side in ("before", "after")])
+    return near.select("_key", "entity", "context", F.explode_outer(F.transform(terms, F.lower)).alias("term"))
 
 
 def revealing_terms(docs: DataFrame, limits: Disclosure) -> DataFrame:
-    """Per ``_key`` the spans of words that disclose an entity beside them.
+    """Per ``_key`` the words that disclose an entity of the text: ``_terms``
+    with ``term`` and ``match``, wherever in the text they stand.
 
     With p(e) an entity's share of all words and p(e|t) the share of a word's
     occurrences that lie beside it, the word gives away
     1 - log p(e|t) / log p(e) of the entity's information.
     """
-    near = materialize(neighbours(docs, limits.reach), "neighbours")
+    found = materialize(neighbours(docs, limits.reach), "neighbours")
+    near = found.where("term IS NOT NULL")
     pairs = (
         near.groupBy("entity", "term", "context")
         .agg(F.count("*").alias("n"))
@@ -171,11 +168,27 @@ def revealing_terms(docs: DataFrame, limits: Disclosure) -> DataFrame:
         .where(F.col("disclosed") >= limits.generalise)
         .select("entity", "term", F.when(F.col("disclosed") >= limits.remove, "removed").otherwise("term").alias("match"))
     )
-    hits = near.join(materialize(judged, "judged"), ["entity", "term"])
-    # A word beside several entities is removed if any of them asks for it.
-    once = hits.groupBy("_key", "start", "end").agg(F.min("match").alias("match"))
-    span = F.struct(F.lit("term").alias("kind"), "start", "end", "match")
-    return once.groupBy("_key").agg(F.array_sort(F.collect_list(span)).alias("_terms"))
+    by_entity = judged.groupBy("entity").agg(F.collect_list(F.struct("term", "match")).alias("_of"))
+    holders = found.select("_key", "entity").distinct()
+    return holders.join(materialize(by_entity, "judged"), "entity").groupBy("_key").agg(F.array_distinct(F.flatten(F.collect_list("_of"))).alias("_terms"))
+
+
+def term_spans(text: Column, terms: Column) -> Column:
+    """Spans of all places where one of ``terms`` stands as a whole word."""
+
+    def search(present: Column) -> Column:
+        # A word that several entities ask for is removed if any of them wants that.
+        removed = F.transform(F.filter(terms, lambda t: t["match"] == "removed"), lambda t: t["term"])
+        places = located(text, TERM, lambda m: F.array_contains(present, F.lower(m)))
+
+        def span(s: Column, gone: Column) -> Column:
+            match = F.when(F.array_contains(gone, F.lower(s["match"])), "removed").otherwise("term")
+            return F.struct(F.lit("term").alias("kind"), s["start"], s["end"], match.alias("match"))
+
+        return let(F.array_intersect(present, removed), lambda gone: F.transform(places, lambda s: span(s, gone)))
+
+    words = F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower)
+    return let(F.array_intersect(F.transform(terms, lambda t: t["term"]), words), search)
 
 
 def annotate(docs: DataFrame, limits: Disclosure = Disclosure(), text_col: str = "text") -> DataFrame:
@@ -194,7 +207,8 @@ def annotate(docs: DataFrame, limits: Disclosure = Disclosure(), text_col: str =
     def apart(t: Column) -> Column:
         return ~F.exists("_base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
 
-    kept = F.filter(F.coalesce("_terms", F.array().cast("array<struct<kind:string,start:int,end:int,match:string>>")), apart)
+    spans = F.when(F.col("_terms").isNotNull(), term_spans(text, F.col("_terms")))
+    kept = F.filter(F.coalesce(spans, F.array().cast("array<struct<kind:string,start:int,end:int,match:string>>")), apart)
     return own.join(terms, "_key", "left").withColumn("personal", F.concat("_base", kept)).drop("_key", "_base", "_terms")
 
 
