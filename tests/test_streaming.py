@@ -2,10 +2,13 @@ import json
 import tempfile
 from datetime import datetime, timedelta
 
+import pandas as pd
+
 from vitalspark.config import ForestConfig
 from vitalspark.operators.forest import params_frame
 from vitalspark.plans import jobs
 from vitalspark.sources import model_store
+from vitalspark.streaming.history import _history_step
 from vitalspark.streaming.scoring import read_stream_output, stream_single, stream_with_history
 
 T = datetime(2025, 1, 1, 8, 0, 0)
@@ -90,6 +93,37 @@ def test_history_stream_keeps_late_and_same_time_readings(spark):
     assert set(one) == set(_run_history(spark, [[r] for r in reqs]))
 
 
+class _State:
+    """One patient's state between micro-batches."""
+
+    exists = hasTimedOut = False
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+    def setTimeoutTimestamp(self, ms):
+        pass
+
+
+def test_late_readings_find_their_history_among_many():
+    # Made-up readings; the last two requests bring a late one and a resend.
+    at = [*range(700), 400.5, 350]
+    rows = [(i, T + timedelta(seconds=max(s, 699)), 0, 7, T + timedelta(seconds=s), 80.0 + s % 7, 97.0, 120.0, 80.0, 0.5) for i, s in enumerate(at)]
+    names = ["request_id", "received_at", "position", "patient_id", "timestamp", "heart_rate", "spo2", "sbp", "dbp", "motion_vibration"]
+    table = pd.DataFrame(rows, columns=names)
+    step = _history_step(60, 300, 3_600_000, 86_400_000)
+    whole = pd.concat(step((7,), iter([table]), _State()))
+    state = _State()
+    parts = pd.concat([out for part in (table[:700], table[700:]) for out in step((7,), iter([part]), state)])
+    assert len(whole) == len(parts) == 701
+    late = [x[x["request_id"] == 700].reset_index(drop=True) for x in (whole, parts)]
+    # The output schema sets the types.
+    pd.testing.assert_frame_equal(*late, check_dtype=False)
+
+
 def test_streams_read_a_table_of_several_files(spark, data_root):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for name in ("forest_nodes", "forest_scaler", "forest_params"):
