@@ -6,10 +6,27 @@ and its companions, works on the whole table and returns its full result.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.llm import language, mixing, neardups, packing, passages, privacy, quality, search, sharding, stages
+from vitalspark.llm import (
+    codes,
+    contamination,
+    filter_audit,
+    language,
+    mixing,
+    neardups,
+    packing,
+    passages,
+    privacy,
+    quality,
+    search,
+    sharding,
+    stages,
+)
+from vitalspark.session import materialize
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +96,39 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all others."""
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     return search.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats ten-word passages of benchmark items."""
+    found = contamination.find_passages(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), window=10)
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, run: n + run["last"] - run["first"] + 1)
+    listed = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove in each order of applying them."""
+    return filter_audit.audit(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings as codes of 16 bytes, with the error of each and of its label."""
+    coded, books = codes.compress(spark.read.parquet(f"{data_dir}/embeddings.parquet"), parts=16, entries=64, rounds=2)
+    coded = materialize(coded, "coded")
+    sums = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("code_error").alias("label_error"))
+    digits = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id",
+        digits.alias("code"),
+        F.col("code_error").alias("error"),
+        "label_error",
+        F.lit(hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()).alias("codebooks_sha256"),
+        "looks",
+    )
