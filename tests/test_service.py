@@ -1,11 +1,12 @@
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from vitalspark.config import ForestConfig
+from vitalspark.config import FeatureConfig, ForestConfig
 from vitalspark.operators.forest import params_frame
+from vitalspark.plans import jobs
 from vitalspark.plans.service import format_predictions, score_single
 from vitalspark.sources import model_store
 from vitalspark.sources.messages import parse_requests, validate_readings
@@ -42,16 +43,42 @@ def test_parse_and_validate(spark):
     assert len(checked[(5, 1)].violations) == 2
 
 
-def _flat_model(spark, score_leaf_rows=1):
+def test_readings_without_a_time_are_dated_by_their_own_request(spark, tmp_path):
+    # Made-up requests an hour apart.
+    reading = {"patient_id": 1, "heart_rate": 76, "spo2": 97, "sbp": 120, "dbp": 80}
+    bodies = [("/predict", json.dumps(reading)), ("/predict_batch", json.dumps({"vitals": [reading | {"timestamp": t} for t in (None, "", "2025-01-01T10:00:00")]}))]
+    arrived = [NOW, NOW + timedelta(hours=1)]
+    rows = [(2 * i + k, at, *body) for i, at in enumerate(arrived) for k, body in enumerate(bodies)]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, REQ).write.parquet(f"{folder}/vital_requests.parquet")
+    nodes, scaler, params = _flat_tables(spark)
+    model_store.save_model_tables(nodes, scaler, params, folder, "v2")
+
+    own = {(2 * i + k, p): at for i, at in enumerate(arrived) for k, p in ((0, 0), (1, 0), (1, 1))}
+    own |= {(k, 2): datetime(2025, 1, 1, 10) for k in (1, 3)}
+    text = {k: v.isoformat() for k, v in own.items()}
+    read = lambda df: {(r["request_id"], r["position"]): r["timestamp"] for r in df.collect()}
+    assert read(jobs.q_parse_messages(spark, folder)) == own
+    assert read(jobs.q_score_batches(spark, folder)) == {k: v for k, v in text.items() if k[0] % 2}
+    assert read(jobs.q_format_predictions(spark, folder)) == text
+    for job in (jobs.q_score_readings, jobs.q_stream_score):
+        assert read(job(spark, folder)) == {k: v for k, v in text.items() if k[0] % 2 == 0}
+
+
+def _flat_tables(spark, score_leaf_rows=1):
     nodes = spark.createDataFrame(
         [("v2", 0, 1, 0, None, None, score_leaf_rows)],
         "model_version string, tree_id int, node_id int, depth int, feature int, split double, n_rows int",
     )
     scaler = spark.createDataFrame(
-        [("v2", i, f"f{i}", 0.0, 1.0) for i in range(20)], "model_version string, position int, feature string, mean double, scale double"
+        [("v2", i, name, 0.0, 1.0) for i, name in enumerate(FeatureConfig().names())], "model_version string, position int, feature string, mean double, scale double"
     )
     params = params_frame(spark, "v2", 60, 0.05, -0.9, ForestConfig(n_trees=1), 256, 30)
-    return model_store.load_model(nodes, scaler, params, "v2")
+    return nodes, scaler, params
+
+
+def _flat_model(spark):
+    return model_store.load_model(*_flat_tables(spark), "v2")
 
 
 @pytest.mark.parametrize(

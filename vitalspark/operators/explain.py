@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.config import ABNORMALITY_CAP, ABNORMALITY_CENTRES, CONTRIBUTION_LADDERS, NO_REASON_TEXT, SeriesSpec
 from vitalspark.functions.columns import is_true, ladder
-from vitalspark.plans.series import CHUNK, DEFAULT_SPEC, SEQ, chunked, elapsed_seconds
+from vitalspark.plans.series import CHUNK, DEFAULT_SPEC, SEQ, at_seq0, chunked, elapsed_seconds
 
 SIGNALS = tuple(ABNORMALITY_CENTRES)
 
@@ -73,6 +73,8 @@ def first_alerts(df: DataFrame, n: int = 3, spec: SeriesSpec = DEFAULT_SPEC, wid
     top = candidates.withColumn("rank", F.row_number().over(per_patient).cast("int")).where(F.col("rank") <= F.lit(n))
     reason = F.col("alert_reason") if "alert_reason" in df.columns else F.lit(NO_REASON_TEXT)
     label = F.when(F.coalesce(reason, F.lit("")) != F.lit(""), F.concat(F.substring(reason, 1, width), F.lit("...")))
-    elapsed = elapsed_seconds(chunked(df, spec), spec).select(*keys, SEQ, "elapsed_sec")
-    top = top.drop(CHUNK).join(elapsed, [*keys, SEQ], "left")
+    # Only the chosen rows need their patient's first time.
+    first = at_seq0(df, ["timestamp"], spec).withColumnRenamed("timestamp", "_t0")
+    elapsed = F.expr("timestampdiff(MICROSECOND, _t0, timestamp)") / F.lit(1e6)
+    top = top.join(first, keys, "left").withColumn("elapsed_sec", elapsed)
     return top.select(*keys, "rank", "timestamp", "elapsed_sec", "risk_score", label.alias("label"))

@@ -133,25 +133,22 @@ def scored(
     smooth: bool = True,
     model_dir: str | None = None,
     source: str | None = None,
+    risk: bool = True,
 ) -> DataFrame:
     """Readings flagged, repaired, scored with a stored version and rated.
 
     The flag is smoothed when the version has a smoothing window and
     ``smooth`` is set; risk always uses the unsmoothed score.  The model comes
     from ``model_dir`` and the readings from ``source`` where these are given.
+    Without ``risk`` there are scores and flags only.
     """
     m = model(spark, model_dir or data_dir, version)
-    s = score_features(featurize(clean_recordings(readings(spark, data_dir, source))), m, smooth=smooth)
-    return risk_columns(s)
+    s = score_features(featurize(clean_recordings(readings(spark, data_dir, source)), risk=risk), m, smooth=smooth)
+    return risk_columns(s) if risk else s
 
 
-def labelled(spark: SparkSession, data_dir: str, version: str = "v2") -> DataFrame:
-    return evaluation.ground_truth(scored(spark, data_dir, version))
-
-
-def request_now(spark: SparkSession, data_dir: str):
-    """The run's 'now' for readings without a time: the latest arrival."""
-    return table(spark, data_dir, "vital_requests").agg(F.max("received_at")).first()[0]
+def labelled(spark: SparkSession, data_dir: str, version: str = "v2", risk: bool = False) -> DataFrame:
+    return evaluation.ground_truth(scored(spark, data_dir, version, risk=risk))
 
 
 def _out(spark: SparkSession, out: str | None, name: str) -> str:
@@ -195,12 +192,10 @@ def q_ingest_exports(spark, data_dir, out=None):
 
 
 def q_parse_messages(spark, data_dir, now=None):
-    now = now or request_now(spark, data_dir)
     return parse_messages(table(spark, data_dir, "vital_requests"), now)
 
 
 def q_validate_readings(spark, data_dir, now=None):
-    now = now or request_now(spark, data_dir)
     checked = validate_readings(parse_messages(table(spark, data_dir, "vital_requests"), now))
     return checked.select("request_id", "position", "accepted", "violations")
 
@@ -417,7 +412,7 @@ def q_fit_forest(spark, data_dir, out=None):
 
 @saves_result
 def q_anomaly_scores(spark, data_dir, version="v2"):
-    return scored(spark, data_dir, version, smooth=False).select(*KEY, "anomaly_score")
+    return scored(spark, data_dir, version, smooth=False, risk=False).select(*KEY, "anomaly_score")
 
 
 def _calibration_scores(spark, data_dir, version):
@@ -451,7 +446,7 @@ def q_approx_threshold(spark, data_dir, version="v2", contamination=None, accura
 
 @saves_result
 def q_predict_anomalies(spark, data_dir, version="v2"):
-    return scored(spark, data_dir, version, smooth=False).select(
+    return scored(spark, data_dir, version, smooth=False, risk=False).select(
         *KEY, "anomaly_score", "anomaly_prediction", "is_anomaly"
     )
 
@@ -459,7 +454,7 @@ def q_predict_anomalies(spark, data_dir, version="v2"):
 @saves_result
 def q_smooth_anomalies(spark, data_dir, version="v2", window=None):
     m = model(spark, data_dir, version)
-    raw = score_features(featurize(cleaned(spark, data_dir)), m, smooth=False)
+    raw = scored(spark, data_dir, version, smooth=False, risk=False)
     w = window or m.smoothing_window or 30
     return smooth_flags(raw, w).select(*KEY, "is_anomaly")
 
@@ -549,7 +544,7 @@ def q_combination_score(spark, data_dir):
 
 @saves_result
 def q_anomaly_component(spark, data_dir, version="v2"):
-    df = scored(spark, data_dir, version, smooth=False)
+    df = scored(spark, data_dir, version, smooth=False, risk=False)
     return df.select(*KEY, anomaly_component(df.columns).alias("anomaly_component"))
 
 
@@ -657,7 +652,7 @@ def q_alert_latency(spark, data_dir, version="v2"):
 
 @saves_result
 def q_failure_cases(spark, data_dir, version="v2", n=3):
-    return evaluation.failure_cases(labelled(spark, data_dir, version), n)
+    return evaluation.failure_cases(labelled(spark, data_dir, version, risk=True), n)
 
 
 @saves_result
@@ -702,7 +697,7 @@ def q_evaluate_model(spark, data_dir, version="v1", out=None, scored_table=None)
     """
     path = _out(spark, out, f"evaluate_{version}")
     labels_path = f"{path}/labelled"
-    rows = evaluation.ground_truth(spark.read.parquet(scored_table)) if scored_table else labelled(spark, data_dir, version)
+    rows = evaluation.ground_truth(spark.read.parquet(scored_table)) if scored_table else labelled(spark, data_dir, version, risk=True)
     rows.write.mode("overwrite").parquet(labels_path)
     lab = spark.read.parquet(labels_path)
     evaluation.alert_latency(lab).write.mode("overwrite").parquet(f"{path}/alert_latency")
@@ -915,7 +910,6 @@ def q_verify_cleaning(spark, data_dir, out=None):
 @writes_result
 def q_score_readings(spark, data_dir, now=None, out=None):
     """Score single-reading requests; save predictions and the quarantines."""
-    now = now or request_now(spark, data_dir)
     preds, rejected, broken = score_single_requests(table(spark, data_dir, "vital_requests"), served_model(spark, data_dir), now)
     path = _out(spark, out, "score_readings")
     preds.write.mode("overwrite").parquet(f"{path}/predictions")
@@ -927,7 +921,6 @@ def q_score_readings(spark, data_dir, now=None, out=None):
 @writes_result
 def q_score_batches(spark, data_dir, now=None, out=None):
     """Score batch requests, each with its own readings as history; save predictions and quarantines."""
-    now = now or request_now(spark, data_dir)
     preds, rejected, broken = score_batch_requests(table(spark, data_dir, "vital_requests"), served_model(spark, data_dir), now)
     path = _out(spark, out, "score_batches")
     preds.write.mode("overwrite").parquet(f"{path}/predictions")
@@ -939,7 +932,6 @@ def q_score_batches(spark, data_dir, now=None, out=None):
 @writes_result
 def q_format_predictions(spark, data_dir, now=None, out=None):
     """Single and batch predictions as records; saved as JSON lines."""
-    now = now or request_now(spark, data_dir)
     m = served_model(spark, data_dir)
     requests = table(spark, data_dir, "vital_requests")
     single, _, _ = score_single_requests(requests, m, now)
@@ -958,7 +950,6 @@ def _request_files(data_dir: str) -> str:
 
 def q_stream_score(spark, data_dir, now=None, out=None):
     """Run the stateless scoring stream over the requests table to completion."""
-    now = now or request_now(spark, data_dir)
     path = _out(spark, out, "stream_score")
     q = stream_single(
         spark, _request_files(data_dir), served_model(spark, data_dir), f"{path}/out", f"{path}/checkpoint", now

@@ -125,9 +125,11 @@ def score_batch_readings(
     return with_alerts(risk_columns(scored, rcfg), rcfg.suppress_threshold)
 
 
-def split_requests(requests: DataFrame, now) -> tuple[DataFrame, DataFrame, DataFrame]:
+def split_requests(requests: DataFrame, now=None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Parse and check requests: ``(accepted, rejected, broken)``.
 
+    ``now`` dates readings without a time instead of their request's arrival.
+
     Rejected readings keep their violations; broken bodies keep a reason.
     All three read one saved parse.
     """
@@ -138,14 +140,14 @@ def split_requests(requests: DataFrame, now) -> tuple[DataFrame, DataFrame, Data
     return accepted, rejected, broken
 
 
-def score_single_requests(requests: DataFrame, model: ForestModel, now) -> tuple[DataFrame, DataFrame, DataFrame]:
+def score_single_requests(requests: DataFrame, model: ForestModel, now=None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``/predict`` requests to ``(predictions, rejected, broken)``."""
     single = requests.where(F.col("endpoint") == F.lit(SINGLE))
     accepted, rejected, broken = split_requests(single, now)
     return format_predictions(score_single(accepted, model)), rejected, broken
 
 
-def score_batch_requests(requests: DataFrame, model: ForestModel, now) -> tuple[DataFrame, DataFrame, DataFrame]:
+def score_batch_requests(requests: DataFrame, model: ForestModel, now=None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``/predict_batch`` requests to ``(predictions, rejected, broken)``."""
     batch = requests.where(F.col("endpoint") == F.lit(BATCH))
     accepted, rejected, broken = split_requests(batch, now)
