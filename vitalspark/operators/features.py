@@ -9,7 +9,7 @@ chunk.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.config import STATISTICAL_RULES, VITALS, FeatureConfig, SeriesSpec
@@ -132,6 +132,11 @@ def extract_features(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, cfg: Featur
     return derived_indices(out)
 
 
+def without_gaps(features: str) -> Column:
+    """Model features as the forest scores them: NULL and infinity become 0."""
+    return F.transform(features, lambda v: F.when(F.isnan(v) | (F.abs(v) == F.lit(float("inf"))), F.lit(0.0)).otherwise(F.coalesce(v, F.lit(0.0))))
+
+
 def impute_chunked(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, cfg: FeatureConfig = DEFAULT_FEATURES, mode: str = "score") -> DataFrame:
     """``features``: the 20 model features as an array, gaps filled.
 
@@ -147,11 +152,9 @@ def impute_chunked(df: DataFrame, spec: SeriesSpec = DEFAULT_SPEC, cfg: FeatureC
     out = nearest_present(out, tmp, spec)
     values = []
     for t in tmp:
-        v = F.coalesce(F.col(f"_prev_{t}.v"), F.col(f"_next_{t}.v"))
-        if mode == "score":
-            v = F.when(F.isnan(v) | (F.abs(v) == F.lit(float("inf"))), F.lit(0.0)).otherwise(F.coalesce(v, F.lit(0.0)))
-        values.append(v)
+        values.append(F.coalesce(F.col(f"_prev_{t}.v"), F.col(f"_next_{t}.v")))
     out = out.withColumn("features", F.array(*values))
+    out = out.withColumn("features", without_gaps("features")) if mode == "score" else out
     return out.drop(*tmp, *[f"_prev_{t}" for t in tmp], *[f"_next_{t}" for t in tmp])
 
 

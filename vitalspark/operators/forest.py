@@ -34,7 +34,7 @@ from pyspark.sql.types import (
 from vitalspark.config import ForestConfig
 from vitalspark.functions.columns import hashed_uniform
 from vitalspark.session import materialize
-from vitalspark.sources.model_store import ForestModel
+from vitalspark.sources.model_store import ForestModel, average_path
 
 DEFAULT_FOREST = ForestConfig()
 
@@ -77,11 +77,14 @@ def _scorer(feature, split, leaf_path, mean, scale, norm):
     return scores
 
 
+def _scores(model: ForestModel):
+    norm = average_path(model.sample_size)
+    return _scorer(model.feature, model.split, model.leaf_path, model.mean, model.scale, norm)
+
+
 def score_column(model: ForestModel, features: str = "features"):
     """A column of anomaly scores of the ``features`` arrays under ``model``."""
-    from vitalspark.sources.model_store import average_path
-
-    scores = _scorer(model.feature, model.split, model.leaf_path, model.mean, model.scale, average_path(model.sample_size))
+    scores = _scores(model)
 
     @F.pandas_udf(DoubleType())
     def _score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -95,6 +98,26 @@ def score_column(model: ForestModel, features: str = "features"):
     return _score(F.col(features))
 
 
+def score_by(models: dict[int, ForestModel], which: str, features: str = "features"):
+    """Like :func:`score_column`, with the model that each row names in ``which``.
+
+    NULL where ``models`` has no such model.
+    """
+    scores = {k: _scores(m) for k, m in models.items()}
+
+    @F.pandas_udf(DoubleType())
+    def _score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for s, k in batches:
+            out = np.full(len(s), np.nan)
+            for model in k.unique():
+                if model in scores:
+                    rows = np.flatnonzero(k == model)
+                    out[rows] = scores[model](np.stack(s.to_numpy()[rows]).astype(float))
+            yield pd.Series(out)
+
+    return _score(F.col(features), F.col(which))
+
+
 def add_scores(df: DataFrame, model: ForestModel) -> DataFrame:
     """Append ``anomaly_score``, ``is_anomaly`` and ``anomaly_prediction``."""
     return flag_scores(df.withColumn("anomaly_score", score_column(model)), model)
@@ -120,13 +143,16 @@ def flag_scores(df: DataFrame, model: ForestModel) -> DataFrame:
 # --- fitting -----------------------------------------------------------------
 
 
-def fit_scaler(training: DataFrame, names, features: str = "features") -> DataFrame:
-    """Mean and population std of each feature over present values; 0 or none -> 1."""
+def fit_scaler(training: DataFrame, names, features: str = "features", by: tuple[str, ...] = ()) -> DataFrame:
+    """Mean and population std of each feature over present values; 0 or none -> 1.
+
+    One scaler for each group of rows equal in the columns ``by``.
+    """
     aggs = []
     for i in range(len(names)):
         x = F.element_at(F.col(features), i + 1)
         aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
-    stats = training.agg(*aggs)
+    stats = training.groupBy(*by).agg(*aggs)
     rows = [
         F.struct(
             F.lit(i).cast("int").alias("position"),
@@ -138,12 +164,17 @@ def fit_scaler(training: DataFrame, names, features: str = "features") -> DataFr
         )
         for i, n in enumerate(names)
     ]
-    return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    return stats.select(*by, F.explode(F.array(*rows)).alias("r")).select(*by, "r.*")
 
 
-def sample_trees(training: DataFrame, n: int, cfg: ForestConfig = DEFAULT_FOREST, key=("patient_id", "seq")) -> DataFrame:
+def sample_trees(
+    training: DataFrame, n: int, cfg: ForestConfig = DEFAULT_FOREST, key=("patient_id", "seq"), by: tuple[str, ...] = ()
+) -> DataFrame:
     """Each tree's ``min(sample_size, n)`` distinct rows, as ``(tree_id, x)``.
 
+    Groups of rows that differ in the columns ``by`` have trees of their own;
+    ``n`` is then the number of rows in the smallest.
+
     A tree keeps the rows with the lowest hash of ``(seed, tree, row)`` among
     all training rows.  Only hashes below a rate that leaves each tree about
     eight times as many rows as it needs leave the scan; should a tree still
@@ -158,27 +189,31 @@ def sample_trees(training: DataFrame, n: int, cfg: ForestConfig = DEFAULT_FOREST
     rate = 8.0 * size / n
     while True:
         drawn = F.filter(draws, lambda d: d["_u"] < rate) if rate < 1.0 else draws
-        pairs = materialize(training.select(*key, "x", F.inline(drawn)), "tree-rows")
-        enough = pairs.groupBy("tree_id").count().where(F.col("count") >= size).count()
-        if rate >= 1.0 or enough == cfg.n_trees:
+        pairs = materialize(training.select(*by, *key, "x", F.inline(drawn)), "tree-rows")
+        counts = pairs.groupBy(*by, "tree_id").count().groupBy(*by).agg(F.count_if(F.col("count") >= size).alias("enough"))
+        if rate >= 1.0 or all(r["enough"] == cfg.n_trees for r in counts.collect()):
             break
         rate *= 2
-    nth = F.row_number().over(Window.partitionBy("tree_id").orderBy("_u", *key))
-    return pairs.withColumn("_nth", nth).where(F.col("_nth") <= size).select(F.col("tree_id").cast("int"), "x")
+    nth = F.row_number().over(Window.partitionBy(*by, "tree_id").orderBy("_u", *key))
+    return pairs.withColumn("_nth", nth).where(F.col("_nth") <= cfg.sample_size).select(*by, F.col("tree_id").cast("int"), "x")
+
 
+def fit_forest(
+    training: DataFrame, n: int, cfg: ForestConfig = DEFAULT_FOREST, key=("patient_id", "seq"), by: tuple[str, ...] = ()
+) -> DataFrame:
+    """Grow the node table from training rows carrying scaled ``x`` arrays.
 
-def fit_forest(training: DataFrame, n: int, cfg: ForestConfig = DEFAULT_FOREST, key=("patient_id", "seq")) -> DataFrame:
-    """Grow the node table from training rows carrying scaled ``x`` arrays."""
-    psi = min(cfg.sample_size, n)
-    if psi < 1:
+    ``by`` and ``n`` as in :func:`sample_trees`: each group grows a forest.
+    """
+    if n < 1:
         raise ValueError("no training rows")
-    max_depth = max(int(math.ceil(math.log2(psi))), 0)
-    samples = sample_trees(training, n, cfg, key)
+    samples = sample_trees(training, n, cfg, key, by)
     seed = cfg.seed
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         tree_id = int(pdf["tree_id"].iloc[0])
         x = np.stack(pdf["x"].to_numpy()).astype(float)
+        max_depth = math.ceil(math.log2(len(x)))
         out = []
         stack = [(1, 0, np.arange(len(x)))]
         while stack:
@@ -201,9 +236,10 @@ def fit_forest(training: DataFrame, n: int, cfg: ForestConfig = DEFAULT_FOREST,
             stack.append((2 * node, depth + 1, idx[left]))
         frame = pd.DataFrame(out, columns=["tree_id", "node_id", "depth", "feature", "split", "n_rows"])
         frame["feature"] = frame["feature"].astype("Int32")
-        return frame
+        return frame.assign(**{c: pdf[c].iloc[0] for c in by})
 
-    return samples.groupBy("tree_id").applyInPandas(grow, schema=NODE_SCHEMA)
+    schema = StructType([*NODE_SCHEMA.fields, *(samples.schema[c] for c in by)])
+    return samples.groupBy(*by, "tree_id").applyInPandas(grow, schema=schema)
 
 
 def params_frame(

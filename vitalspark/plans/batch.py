@@ -94,26 +94,34 @@ def featurize(
     return materialize(out, "features") if checkpoint else out
 
 
-def smooth_flags(df: DataFrame, window: int, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
-    """Replace ``is_anomaly`` by "more than half of the last ``window`` flags".
+def smooth_columns(df: DataFrame, wanted: dict[str, tuple[str, int]], spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Add columns "more than half of a flag's last ``window`` values are set".
 
-    Rows with fewer than ``window // 2`` rows in the frame keep their flag.
-    The count of set flags is a running count minus the running count
-    ``window`` rows earlier, and "more than half" is ``2*set > rows``, all in
-    integers.
+    ``wanted`` names the flag and window of each column.  Rows with fewer than
+    ``window // 2`` rows in the frame keep their flag.  The count of set flags
+    is a running count minus the running count ``window`` rows earlier, and
+    "more than half" is ``2*set > rows``, all in integers.
     """
+    runs = {flag: f"_set_run_{i}" for i, flag in enumerate(dict.fromkeys(flag for flag, _ in wanted.values()))}
 
     def smooth(f: DataFrame) -> DataFrame:
         keys = list(spec.keys)
         past = Window.partitionBy(*keys, CHUNK).orderBy(SEQ).rowsBetween(Window.unboundedPreceding, 0)
-        f = f.withColumn("_set_run", F.sum(F.col("is_anomaly").cast("long")).over(past))
-        earlier = F.coalesce(F.lag("_set_run", window).over(in_chunk(keys)), F.lit(0))
-        set_count = F.col("_set_run") - earlier
-        rows = F.least(F.col(SEQ) + F.lit(1), F.lit(window))
-        smoothed = F.when(rows >= F.lit(window // 2), F.lit(2) * set_count > rows).otherwise(F.col("is_anomaly"))
-        return f.withColumn("is_anomaly", smoothed).drop("_set_run")
-
-    return with_window(df, window - 1, 0, smooth, spec)
+        f = f.withColumns({run: F.sum(F.col(flag).cast("long")).over(past) for flag, run in runs.items()})
+        cols = {}
+        for name, (flag, window) in wanted.items():
+            earlier = F.coalesce(F.lag(runs[flag], window).over(in_chunk(keys)), F.lit(0))
+            set_count = F.col(runs[flag]) - earlier
+            rows = F.least(F.col(SEQ) + F.lit(1), F.lit(window))
+            cols[name] = F.when(rows >= F.lit(window // 2), F.lit(2) * set_count > rows).otherwise(F.col(flag))
+        return f.withColumns(cols).drop(*runs.values())
+
+    return with_window(df, max(window for _, window in wanted.values()) - 1, 0, smooth, spec)
+
+
+def smooth_flags(df: DataFrame, window: int, spec: SeriesSpec = DEFAULT_SPEC) -> DataFrame:
+    """Replace ``is_anomaly`` by its smoothed value (see :func:`smooth_columns`)."""
+    return smooth_columns(df, {"is_anomaly": ("is_anomaly", window)}, spec)
 
 
 def score_features(

@@ -151,7 +151,7 @@ def labelled(spark: SparkSession, data_dir: str, version: str = "v2", risk: bool
     return evaluation.ground_truth(scored(spark, data_dir, version, risk=risk))
 
 
-def _out(spark: SparkSession, out: str | None, name: str) -> str:
+def output_path(spark: SparkSession, out: str | None, name: str) -> str:
     return out or new_location(spark, name)
 
 
@@ -167,13 +167,13 @@ def q_number_series(spark, data_dir):
 
 
 def q_write_stage(spark, data_dir, out=None, fmt="parquet"):
-    path = _out(spark, out, "stage")
+    path = output_path(spark, out, "stage")
     write_stage(readings(spark, data_dir), path, fmt)
     return read_stage(spark, path, fmt=fmt)
 
 
 def q_write_by_patient(spark, data_dir, out=None):
-    path = _out(spark, out, "by_patient")
+    path = output_path(spark, out, "by_patient")
     write_by_patient(readings(spark, data_dir), path)
     back = read_patients(spark, path)
     return back.groupBy("patient_id").agg(
@@ -185,7 +185,7 @@ def q_write_by_patient(spark, data_dir, out=None):
 
 def q_ingest_exports(spark, data_dir, out=None):
     good, bad = parse_export_lines(table(spark, data_dir, "export_lines"))
-    path = _out(spark, out, "ingest_exports")
+    path = output_path(spark, out, "ingest_exports")
     good.write.mode("overwrite").parquet(f"{path}/readings")
     bad.write.mode("overwrite").parquet(f"{path}/quarantine")
     return spark.read.parquet(f"{path}/readings")
@@ -269,7 +269,7 @@ CLEAN_COLUMNS = [*NUMBERED_COLUMNS, *FLAGS, "artifact_any", *CLEANED]
 @writes_result
 def q_clean_recordings(spark, data_dir, out=None):
     """Clean raw readings; save the cleaned table and per-patient artifact summaries."""
-    path = _out(spark, out, "clean_recordings")
+    path = output_path(spark, out, "clean_recordings")
     cleaned(spark, data_dir).select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(f"{path}/cleaned")
     result = spark.read.parquet(f"{path}/cleaned")
     reports.artifact_summary(result).write.mode("overwrite").parquet(f"{path}/artifact_summary")
@@ -403,7 +403,7 @@ def fit_model(spark, data_dir, version="fitted", contamination=0.1, smoothing_wi
 def q_fit_forest(spark, data_dir, out=None):
     """Fit a forest on the normal cohort and save its node, scaler and parameter tables."""
     nodes, scaler, params = fit_model(spark, data_dir)
-    path = _out(spark, out, "fit_forest")
+    path = output_path(spark, out, "fit_forest")
     model_store.save_model_tables(nodes, scaler, params, path, "fitted")
     return spark.read.parquet(f"{path}/forest_nodes.parquet").select(
         "tree_id", "node_id", "depth", "feature", "split", "n_rows"
@@ -510,7 +510,7 @@ def q_model_roundtrip(spark, data_dir, out=None):
     nodes, scaler, params = model_store.read_model_tables(spark, data_dir)
     fitted = model_store.versions_with_nodes(nodes)
     version = "v2" if "v2" in fitted else "v1"
-    path = _out(spark, out, "model_roundtrip")
+    path = output_path(spark, out, "model_roundtrip")
     model_store.save_model_tables(nodes, scaler, params, path, version)
     back_nodes, _, _ = model_store.read_model_tables(spark, path)
     return back_nodes.select("model_version", "tree_id", "node_id", "depth", "feature", "split", "n_rows")
@@ -590,7 +590,7 @@ def q_score_with_model(spark, data_dir, version="v2", out=None, model_dir=None,
     ``model_dir`` is a folder that a fitting job wrote; ``source`` names other
     readings than the folder's.
     """
-    path = _out(spark, out, f"scored_{version}")
+    path = output_path(spark, out, f"scored_{version}")
     scored(spark, data_dir, version, model_dir=model_dir, source=source).select(
         *SCORED_COLUMNS, "event_time_sec"
     ).write.mode("overwrite").parquet(path)
@@ -605,7 +605,7 @@ def q_train_and_score(spark, data_dir, out=None):
     Features are built once; both versions share the fitted trees and scaler.
     Returns the v2 predictions with their model version.
     """
-    path = _out(spark, out, "train_and_score")
+    path = output_path(spark, out, "train_and_score")
     feats = featurize(cleaned(spark, data_dir))
     fitted = fit_models(spark, feats, {"v1": (0.10, None), "v2": (0.05, 30)})
 
@@ -695,7 +695,7 @@ def q_evaluate_model(spark, data_dir, version="v1", out=None, scored_table=None)
 
     A ``scored_table`` that a scoring job saved is evaluated as it is.
     """
-    path = _out(spark, out, f"evaluate_{version}")
+    path = output_path(spark, out, f"evaluate_{version}")
     labels_path = f"{path}/labelled"
     rows = evaluation.ground_truth(spark.read.parquet(scored_table)) if scored_table else labelled(spark, data_dir, version, risk=True)
     rows.write.mode("overwrite").parquet(labels_path)
@@ -749,7 +749,7 @@ def q_first_alerts(spark, data_dir):
 def q_explain_predictions(spark, data_dir, out=None, scored_table=None):
     """Abnormality grid of v2-scored readings, or of a saved ``scored_table``;
     saves contributions and first alerts."""
-    path = _out(spark, out, "explain")
+    path = output_path(spark, out, "explain")
     base_path = f"{path}/scored"
     _with_simple_alert(spark, data_dir, scored_table).write.mode("overwrite").parquet(base_path)
     base = spark.read.parquet(base_path)
@@ -869,7 +869,7 @@ def q_describe_by_scenario(spark, data_dir):
 def q_dataset_manifest(spark, data_dir, out=None):
     """One-row description of the readings; saved as one JSON object."""
     m = reports.dataset_manifest(table(spark, data_dir, "vitals"))
-    path = _out(spark, out, "manifest")
+    path = output_path(spark, out, "manifest")
     m.coalesce(1).write.mode("overwrite").json(path)
     return m
 
@@ -892,7 +892,7 @@ def q_signal_preservation(spark, data_dir):
 @writes_result
 def q_verify_cleaning(spark, data_dir, out=None):
     """Audit of the cleaned table; saves per-patient preservation and the overall artifact rate."""
-    path = _out(spark, out, "verify_cleaning")
+    path = output_path(spark, out, "verify_cleaning")
     clean_path = f"{path}/cleaned"
     cleaned(spark, data_dir).select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(clean_path)
     c = spark.read.parquet(clean_path)
@@ -911,7 +911,7 @@ def q_verify_cleaning(spark, data_dir, out=None):
 def q_score_readings(spark, data_dir, now=None, out=None):
     """Score single-reading requests; save predictions and the quarantines."""
     preds, rejected, broken = score_single_requests(table(spark, data_dir, "vital_requests"), served_model(spark, data_dir), now)
-    path = _out(spark, out, "score_readings")
+    path = output_path(spark, out, "score_readings")
     preds.write.mode("overwrite").parquet(f"{path}/predictions")
     rejected.write.mode("overwrite").parquet(f"{path}/rejected")
     broken.write.mode("overwrite").parquet(f"{path}/broken")
@@ -922,7 +922,7 @@ def q_score_readings(spark, data_dir, now=None, out=None):
 def q_score_batches(spark, data_dir, now=None, out=None):
     """Score batch requests, each with its own readings as history; save predictions and quarantines."""
     preds, rejected, broken = score_batch_requests(table(spark, data_dir, "vital_requests"), served_model(spark, data_dir), now)
-    path = _out(spark, out, "score_batches")
+    path = output_path(spark, out, "score_batches")
     preds.write.mode("overwrite").parquet(f"{path}/predictions")
     rejected.write.mode("overwrite").parquet(f"{path}/rejected")
     broken.write.mode("overwrite").parquet(f"{path}/broken")
@@ -937,7 +937,7 @@ def q_format_predictions(spark, data_dir, now=None, out=None):
     single, _, _ = score_single_requests(requests, m, now)
     batch, _, _ = score_batch_requests(requests, m, now)
     records = single.unionByName(batch)
-    path = _out(spark, out, "predictions_json")
+    path = output_path(spark, out, "predictions_json")
     records.write.mode("overwrite").json(path)
     return spark.read.schema(records.schema).json(path)
 
@@ -950,7 +950,7 @@ def _request_files(data_dir: str) -> str:
 
 def q_stream_score(spark, data_dir, now=None, out=None):
     """Run the stateless scoring stream over the requests table to completion."""
-    path = _out(spark, out, "stream_score")
+    path = output_path(spark, out, "stream_score")
     q = stream_single(
         spark, _request_files(data_dir), served_model(spark, data_dir), f"{path}/out", f"{path}/checkpoint", now
     )
@@ -960,7 +960,7 @@ def q_stream_score(spark, data_dir, now=None, out=None):
 
 def q_stream_score_history(spark, data_dir, out=None, watermark="1 day"):
     """Run the stateful scoring stream (per-patient history, watermark) to completion."""
-    path = _out(spark, out, "stream_history")
+    path = output_path(spark, out, "stream_history")
     q = stream_with_history(
         spark, _request_files(data_dir), served_model(spark, data_dir), f"{path}/predictions", f"{path}/checkpoint", watermark
     )
