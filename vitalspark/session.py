@@ -78,16 +78,18 @@ def writes_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
-def saves_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Saves what a job returns, so that the stages it reads can go."""
+def saves_result(job: Callable) -> Callable:
+    """Saves what a job returns, one table or several, so that the stages it reads can go."""
 
     @functools.wraps(job)
-    def run(spark: SparkSession, *args, **options) -> DataFrame:
+    def run(spark: SparkSession, *args, **options):
         outer = _stages.get()
         with own_stages(spark):
             result = job(spark, *args, **options)
             token = _stages.set(outer)
             try:
+                if isinstance(result, tuple):
+                    return tuple(materialize(r, "result") for r in result)
                 return materialize(result, "result")
             finally:
                 _stages.reset(token)
