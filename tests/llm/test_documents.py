@@ -50,6 +50,17 @@ def test_stages_return_the_columns_they_got(spark, odd):
         assert stage(odd).columns == odd.columns
 
 
+def test_stages_leave_columns_alone_that_are_named_like_their_own(spark):
+    names = ["personal", "lang_pred", "lang_score", "_row", "rank", "copies", "size", "component_id"]
+    # Made up for the test: the address belongs to nobody.
+    docs = table(spark, [f"{BASE} mail a@mail.example", f"{BASE} {BASE[::-1]}"], langs=["en", None]).drop("size").selectExpr("*", *(f"'mine' AS {n}" for n in names))
+    for stage in (stages.with_language, stages.without_near_duplicates, stages.without_personal_data, stages.in_proportion):
+        got = stage(docs)
+        assert got.columns == docs.columns
+        assert {r[n] for r in got.collect() for n in names} == {"mine"}
+    assert stages.with_language(docs).where("doc_id = 1").first()["lang"] == "en"
+
+
 def test_repeated_words_and_lines(spark):
     texts = ["a b c d e f a b c d e", "a a a a a a a", "x\nx\n\n\n x\nx", "a b c d e " * 2 + "z " + "a b c d e", BASE]
     got = {r["doc_id"]: r for r in quality.judge(table(spark, texts)).collect()}
@@ -240,6 +251,23 @@ def test_words_that_give_an_entity_away_are_masked(spark):
     assert got[10]["text"] == texts[10]
 
 
+def test_evidence_is_pooled_over_addresses_of_a_domain(spark):
+    # Made up for the test: each address occurs once, the firm's name beside all of them.
+    texts = [f"w{i} ask the Zorblatt office n{i * i}@zorb.example near the{i} river" for i in range(5)]
+    texts += ["the river was near the office where they ask " * 20] * 20 + ["Zorblatt alone"]
+    got = {r["doc_id"]: r["text"] for r in privacy.sanitise(table(spark, texts)).collect()}
+    assert not any("Zorblatt" in got[i] for i in range(5)) and "office" in got[0]
+    assert got[25] == texts[25]
+
+
+def test_secrets_are_masked(spark):
+    # Made up for the test: no such token exists.
+    token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"
+    texts = [f'x = "{token}"!', "Donaudampfschifffahrtsgesellschaft", "a" * 30 + "123", f"{token}@mail.example"]
+    got = {r["doc_id"]: r["text"] for r in privacy.sanitise(table(spark, texts)).collect()}
+    assert got == {0: 'x = "[secret]"!', 1: texts[1], 2: texts[2], 3: "[email]"}
+
+
 def test_revealing_words_are_masked_in_the_whole_text(spark):
     # Made up for the test: the name also stands far from the address, and
     # one text has the address with no word beside it.

@@ -64,7 +64,8 @@ def test_pack_places_every_piece_once(spark):
     draw = random.Random(5)
     rows = [(i, 0, draw.randint(1, CAPACITY)) for i in range(300)] + [(7, 0, 4), (7, 0, 4)]
     pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long").withColumn("rank", F.lit("kept"))
-    got = packing.pack(pieces.drop("rank"), CAPACITY).collect()
+    got = packing.pack(pieces, CAPACITY).collect()
+    assert {r["rank"] for r in got} == {"kept"}
     assert sorted((r["doc_id"], r["length"]) for r in got) == sorted((d, n) for d, _, n in rows)
     used = check_layout(got, CAPACITY)
     assert used <= 1.05 * sum(n for _, _, n in rows) / CAPACITY + 1
@@ -79,7 +80,6 @@ def test_pieces_hold_the_tokenizers_ids(spark, ranks):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(ranks.replace(".tiktoken", ".json"))
-    plain.encode_special_tokens = True
     texts = ["", None, "One  two\n three.", "Größe 12 <|endoftext|>", "word " * 50, "x" * 5000]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("ids", F.lit(1))
     got = {}
@@ -96,6 +96,6 @@ def test_sequences_hold_the_ids_of_every_text(spark, ranks):
     docs = spark.createDataFrame([(1, t) for t in texts], "doc_id long, text string")
     got = stages.as_sequences(docs, ranks, capacity=16).collect()
     check_layout(got, 16)
-    assert all(len(r["ids"]) == 4 * r["length"] for r in got)
-    want = packing.token_pieces(docs, ranks, capacity=16).collect()
+    assert all(len(r["ids"]) == 2 * r["length"] for r in got)
+    want = packing.token_pieces(docs, ranks, capacity=16, id_bytes=2).collect()
     assert sorted((r["piece"], bytes(r["ids"])) for r in got) == sorted((r["piece"], bytes(r["ids"])) for r in want)

@@ -33,34 +33,53 @@ PIECES = "piece int, start long, length long, ids binary"
 UNITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def encoder(rank_file: str) -> Callable[[str], bytes]:
+# Stands for the id after the vocabulary's last one, also inside a text.
+CONTROL = "<|endoftext|>"
+
+
+def encoder(rank_file: str, id_bytes: int = 4) -> Callable[[str], bytes]:
     """Encodes texts with a byte-level BPE rank file as little-endian unsigned
-    32-bit ids.  Control strings inside a text are ordinary text."""
+    ids of ``id_bytes`` bytes, 2 or 4."""
     import tiktoken
 
     with open(rank_file, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    encoding = tiktoken.Encoding("bpe", pat_str=UNITS, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: array("I", encoding.encode_ordinary(text)).tobytes()
+    last = max(ranks.values()) + 1
+    if last >= 1 << 8 * id_bytes:
+        raise ValueError(f"ids up to {last} need more than {id_bytes} bytes")
+    encoding = tiktoken.Encoding("bpe", pat_str=UNITS, mergeable_ranks=ranks, special_tokens={CONTROL: last})
+    kind = "H" if id_bytes == 2 else "I"
+
+    def encode(text: str) -> bytes:
+        ids = encoding.encode(text, allowed_special="all") if CONTROL in text else encoding.encode_ordinary(text)
+        return array(kind, ids).tobytes()
+
+    return encode
 
 
 def token_pieces(
-    docs: DataFrame, rank_file: str, capacity: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    rank_file: str,
+    capacity: int = 2048,
+    end_id: int = 0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    id_bytes: int = 4,
 ) -> DataFrame:
     """Token ids of every text by a byte-level BPE rank file, cut into pieces of at most ``capacity`` ids.
 
     One row per piece: the id column, ``piece`` from 0, ``start`` (ids of the
-    document before it), ``length`` and ``ids`` (little-endian unsigned 32-bit).
+    document before it), ``length`` and ``ids`` (little-endian unsigned, ``id_bytes`` each).
     Every document ends with ``end_id``; a null or empty text is that id alone.
     Only longer documents are cut, and only the first piece may be shorter
     than ``capacity``.  Repeated rows yield repeated pieces; other columns of
     ``docs`` are left out.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
-    end = end_id.to_bytes(4, "little")
+    end = end_id.to_bytes(id_bytes, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(rank_file)
+        encode = encoder(rank_file, id_bytes)
 
         def batch(ids, rows):
             piece, start, length, data = zip(*rows, strict=True)
@@ -72,11 +91,11 @@ def token_pieces(
             rows, of, held = [], [], 0
             for i in range(b.num_rows):
                 data = encode(texts[i].as_py() or "") + end
-                n = len(data) // 4
+                n = len(data) // id_bytes
                 at, piece = 0, 0
                 while at < n:
                     size = (n - at) % capacity or capacity
-                    rows.append((piece, at, size, data[4 * at : 4 * (at + size)]))
+                    rows.append((piece, at, size, data[id_bytes * at : id_bytes * (at + size)]))
                     of.append(i)
                     at, piece = at + size, piece + 1
                 held += n
@@ -225,9 +244,11 @@ def pack(pieces: DataFrame, capacity: int = 2048, id_cols: tuple[str, ...] = ("d
     Every piece stays whole, offsets of a sequence are gapless from 0 and its
     lengths sum to at most ``capacity``.  Lengths have to be 1 to
     ``capacity``.  Repeated rows are packed each on their own; an empty table
-    gives an empty result.  Other columns stay.
+    gives an empty result.  Other columns stay, but for those named like the new ones.
     """
-    pieces = materialize(pieces, "pieces")
+    others = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    boxed = pieces.select(F.struct(*others).alias("_piece"), "length", *(F.col(c).alias(f"_by{i}") for i, c in enumerate(id_cols)))
+    pieces = materialize(boxed, "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     if any(not 1 <= n <= capacity for n in counts):
         raise ValueError(f"piece lengths have to be 1 to {capacity}")
@@ -242,13 +263,15 @@ def pack(pieces: DataFrame, capacity: int = 2048, id_cols: tuple[str, ...] = ("d
         [(n, start[n] + a, start[n] + b, *rest) for n, a, b, *rest in plan(counts, capacity)],
         "length long, _from long, _to long, _sequence long, _k long, _offset long",
     )
-    order = [F.col("length"), *(F.col(c) for c in id_cols)]
+    order = [F.col("length"), *(F.col(f"_by{i}") for i in range(len(id_cols)))]
     nth = F.col("rank") - F.col("_from")
     return (
         ranked(pieces, order, "ranked-pieces")
         .join(F.broadcast(places), "length")
         .where((F.col("rank") >= F.col("_from")) & (F.col("rank") < F.col("_to")))
-        .withColumn("sequence_id", F.col("_sequence") + F.floor(nth / F.col("_k")))
-        .withColumn("offset", F.col("_offset") + nth % F.col("_k") * F.col("length"))
-        .drop("rank", "_from", "_to", "_sequence", "_k", "_offset")
+        .select(
+            "_piece.*",
+            (F.col("_sequence") + F.floor(nth / F.col("_k"))).alias("sequence_id"),
+            (F.col("_offset") + nth % F.col("_k") * F.col("length")).alias("offset"),
+        )
     )

@@ -13,13 +13,14 @@ to the whole window.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.session import materialize
+from vitalspark.session import materialize, saves_result
 
 # Length of the buckets that are exchanged first, in bytes.
 GRAM = 32
@@ -192,16 +193,33 @@ def refine(places: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     return known, kinds.join(several, "gram", "left_semi").select("one.*")
 
 
-def repeated_stretches(docs: DataFrame, length: int) -> DataFrame:
-    """(``id``, ``start``, ``end``): bytes that repeated windows cover."""
+@saves_result
+def coarse(spark: SparkSession, docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Known repeats, and per text the ``stretches`` that need a closer look."""
     known, opened = refine(materialize(sampled(docs, length), "places"), length)
-    asked = opened.groupBy("id").agg(F.collect_list(F.struct("first", "count", "ahead")).alias("stretches"))
+    return known, opened.groupBy("id").agg(F.collect_list(F.struct("first", "count", "ahead")).alias("stretches"))
+
+
+@saves_result
+def fine(spark: SparkSession, docs: DataFrame, asked: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Repeats among the windows of the ``asked`` stretches."""
     finer, opened = refine(materialize(groups(docs.join(asked, "id"), length), "groups"), length)
     named = materialize(opened.select("id", "first", F.posexplode("names").alias("k", "name")), "windows")
     again = named.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     start = F.col("first") + F.col("k")
     single = named.join(materialize(again, "window-names"), "name").select("id", start.alias("start"), (start + length).alias("end"))
-    return known.unionByName(finer).unionByName(single)
+    return finer, single
+
+
+@saves_result
+def repeated_stretches(spark: SparkSession, docs: DataFrame, length: int) -> DataFrame:
+    """(``id``, ``spans``): bytes of each text that repeated windows cover.
+
+    Every step's tables go as soon as its result is saved.
+    """
+    known, asked = coarse(spark, docs, length)
+    found = reduce(DataFrame.unionByName, fine(spark, docs, asked, length), known)
+    return found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
 def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -217,8 +235,7 @@ def cut_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text
     if length < 2 * GRAM + STEP:
         raise ValueError(f"repeated strings have to be at least {2 * GRAM + STEP} bytes long")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = materialize(repeated_stretches(texts, length), "repeats")
-    spans = found.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = repeated_stretches(docs.sparkSession, texts, length)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

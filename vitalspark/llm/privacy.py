@@ -1,11 +1,13 @@
 """Finds and masks personal data, and the words that would still reveal it.
 
-Patterns find e-mail and IP addresses, card and phone numbers.  A word beside
-such an entity may identify it even after masking.  How strongly it does is
-estimated from the whole corpus: the share of the entity's information that
-seeing the word gives away, which is the pointwise mutual information of both
-over the entity's own information.  Words above one threshold are replaced by
-their kind, above a higher one they are removed.
+Patterns find e-mail and IP addresses, card and phone numbers, and secrets such
+as access tokens.  A word beside such an entity may identify it even after
+masking.  How strongly it does is estimated from the whole corpus, for what
+entities have in common: the mail domain, the network, the first digits.  It is
+the share of the entity's information that seeing the word gives away, which is
+the pointwise mutual information of both over the entity's own information.
+Words above one threshold are replaced by their kind, above a higher one they
+are removed.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalspark.llm.tables import let
+from vitalspark.llm.tables import boxed, let, unboxed
 from vitalspark.session import materialize
 
 # Possessive repeats and the look-behinds only avoid retries inside a run of
@@ -31,6 +33,8 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# Long runs of letters and digits, which no language has.
+SECRET = r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{20,}+"
 # What a text must contain for the pattern to be worth trying.
 HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 # Words that may reveal an entity, and the same with other characters around.
@@ -116,18 +120,43 @@ def base_spans(text: Column) -> Column:
     return F.concat(*map(of, PATTERNS))
 
 
+def is_secret(match: Column) -> Column:
+    """Whether a run of letters and digits looks drawn at random."""
+    letters = F.char_length(F.regexp_replace(match, "[^A-Za-z]", ""))
+    digits = F.char_length(F.regexp_replace(match, "[^0-9]", ""))
+    return (letters >= 3) & (digits >= 3) & (F.size(F.array_distinct(F.split(match, ""))) >= 10)
+
+
+def entity_spans(text: Column) -> Column:
+    """:func:`base_spans` and then ``secret`` spans that don't overlap them."""
+
+    def with_secrets(base: Column) -> Column:
+        apart = lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+        secrets = F.filter(located(text, SECRET, is_secret), apart)
+        return F.concat(base, F.transform(secrets, lambda s: F.struct(F.lit("secret").alias("kind"), s["start"], s["end"], s["match"])))
+
+    return let(base_spans(text), with_secrets)
+
+
+def common_part(kind: Column, match: Column) -> Column:
+    """What an entity shares with others of its origin; secrets share nothing but their kind."""
+    digits = F.regexp_replace(match, "[^0-9]", "")
+    part = F.when(kind == "email", F.lower(F.substring_index(match, "@", -1))).when(kind == "ip", F.substring_index(match, ".", 3))
+    return F.concat_ws(":", kind, part.when(kind != "secret", F.substring(digits, 1, 6)))
+
+
 def neighbours(docs: DataFrame, reach: int) -> DataFrame:
-    """One row for each word within ``reach`` of an entity: ``_key``, ``entity``,
-    ``term`` and ``context``, a hash of what surrounds the entity.  An entity
+    """One row for each word within ``reach`` of an entity: ``_key``, ``entity``
+    (its common part), ``term`` and ``context``, a hash of what surrounds the entity.  An entity
     without such words has one row with a null ``term``."""
-    entity = docs.select("_key", "_text", F.explode(base_spans(F.col("_text"))).alias("s"))
+    entity = docs.select("_key", "_text", F.explode(entity_spans(F.col("_text"))).alias("s"))
     # Texts are padded, so that a word at a window's edge is whole only if
     # another character stands on both its sides.
     padded = F.concat(F.lit(" "), "_text", F.lit(" "))
     left = F.greatest(F.lit(0), F.col("s.start") + 1 - reach)
     near = entity.select(
         "_key",
-        F.lower("s.match").alias("entity"),
+        common_part(F.col("s.kind"), F.col("s.match")).alias("entity"),
         F.substring(padded, left + 1, F.col("s.start") + 1 - left).alias("before"),
         F.substring(padded, F.col("s.end") + 2, F.lit(reach)).alias("after"),
     ).withColumn("context", F.xxhash64("before", "after"))
@@ -194,15 +223,15 @@ def term_spans(text: Column, terms: Column) -> Column:
 def annotate(docs: DataFrame, limits: Disclosure = Disclosure(), text_col: str = "text") -> DataFrame:
     """Adds ``personal``, the spans of personal data in each whole text.
 
-    A span has ``kind`` (email, ip, card, phone or term), ``start``, ``end``
+    A span has ``kind`` (email, ip, card, phone, secret or term), ``start``, ``end``
     (exclusive, code points) and ``match``; spans come by kind and place.
     Terms never overlap the others.  A null text has no spans; repeated rows
-    are annotated alike; all columns of ``docs`` stay.
+    are annotated alike; all columns of ``docs`` stay, but for one named ``personal``.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     keyed = docs.select(F.xxhash64(F.sha2(text, 256)).alias("_key"), text.alias("_text"))
     terms = materialize(revealing_terms(keyed, limits), "terms")
-    own = docs.withColumn("_key", F.xxhash64(F.sha2(text, 256))).withColumn("_base", base_spans(text))
+    own = docs.withColumn("_key", F.xxhash64(F.sha2(text, 256))).withColumn("_base", entity_spans(text))
 
     def apart(t: Column) -> Column:
         return ~F.exists("_base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
@@ -234,6 +263,8 @@ def mask(text: Column, spans: Column) -> Column:
 
 
 def sanitise(docs: DataFrame, limits: Disclosure = Disclosure(), text_col: str = "text") -> DataFrame:
-    """``docs`` with personal data and revealing terms masked in the text."""
-    marked = annotate(docs, limits, text_col).withColumn(text_col, mask(F.col(text_col), F.col("personal")))
-    return marked.select(*docs.columns)
+    """``docs`` with personal data and revealing terms masked in the text.
+
+    All other columns stay as they are.
+    """
+    return unboxed(annotate(boxed(docs, text_col), limits), docs.columns, {text_col: mask(F.col("text"), F.col("personal"))})

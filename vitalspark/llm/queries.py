@@ -66,8 +66,15 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("long")
     counts = [count(kind).alias(f"n_{kind}") for kind in privacy.PATTERNS]
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    base = F.filter("personal", lambda s: s["kind"] != "term")
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("personal")).alias("spans"))
+    base = F.filter("personal", lambda s: s["kind"].isin(*privacy.PATTERNS))
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("personal")).alias("spans"),
+        count("secret").alias("n_secret"),
+        F.size("personal").cast("long").alias("n_spans"),
+    )
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,16 +9,29 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.llm import language, mixing, neardups, packing, privacy
-from vitalspark.session import materialize
+from vitalspark.llm.tables import boxed, unboxed
+from vitalspark.session import materialize, saves_result
 
 
-def with_rows(docs: DataFrame) -> DataFrame:
-    """Saved ``docs`` with ``_row``, which tells rows apart that have no id or the same."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``, which only wholly equal rows share.
+
+    Keys are in the order of ids, null last.
+    """
+    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(*docs.columns).alias("digest"))
+    return docs.withColumn("_key", key)
+
+
+def once(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``rows`` without repeats of the keys in ``repeated``."""
+    if repeated.isEmpty():
+        return rows
+    alone = rows.join(repeated, "_key", "left_anti")
+    return alone.unionByName(rows.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
 
 
 def with_language(docs: DataFrame) -> DataFrame:
@@ -27,8 +40,16 @@ def with_language(docs: DataFrame) -> DataFrame:
     The model learns from the labels there are.  A text that is null or has no
     letter belongs to no language.
     """
-    found = language.label(docs, language.fit(docs)).where(F.col("lang_pred") != language.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = language.label(boxed(docs, "text"), language.fit(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    return unboxed(found, docs.columns, {"text": F.col("text"), "lang": F.coalesce("_doc.lang", "lang_pred")})
+
+
+@saves_result
+def superfluous(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keys of near-duplicates that go, and of rows that stay but are repeated."""
+    groups = neardups.near_duplicates(rows, neardups.Similarity(shingle=5, percent=80), id_col="_key")
+    repeated = groups.where("kept AND n_shingles > 0").groupBy("_key").count().where("count > 1")
+    return groups.where("NOT kept").select("_key"), repeated.select("_key")
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -37,13 +58,9 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Of rows that repeat this id one stays; documents without an id come last.
     """
-    rows = with_rows(docs)
-    groups = neardups.near_duplicates(rows, neardups.Similarity(shingle=5, percent=80), id_col="_row").select("_row", "component_id")
-    members = materialize(rows.select("_row", "doc_id", F.xxhash64("text").alias("_digest")).join(groups, "_row"), "members")
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "_digest", "_row"))["_row"]
-    kept = members.groupBy("component_id").agg(F.count("*").alias("_n"), first.alias("_first")).where("_n > 1")
-    gone = members.join(kept, "component_id").where("_row != _first").select("_row")
-    return rows.join(gone, "_row", "left_anti").select(*docs.columns)
+    rows = keyed(docs)
+    gone, repeated = superfluous(docs.sparkSession, rows)
+    return once(rows.join(gone, "_key", "left_anti"), repeated).select(*docs.columns)
 
 
 def without_personal_data(docs: DataFrame) -> DataFrame:
@@ -54,14 +71,21 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     return out
 
 
+@saves_result
+def copies(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """How often the mix takes the rows of each key, together, and their number."""
+    # Documents of one size take their turns by key, whatever files they lie in.
+    mixed = mixing.mix(rows, id_col="_key")
+    return mixed.groupBy("_key").agg(F.sum("copies").alias("_taken"), F.count("*").alias("_rows"))
+
+
 def in_proportion(docs: DataFrame) -> DataFrame:
     """Takes each document as often as the mix of its source asks for."""
-    rows = with_rows(docs)
-    # Documents of one size take their turns by id, whatever files they lie in.
-    turn = F.struct("doc_id", F.xxhash64("text").alias("_digest"), "_row")
-    mixed = mixing.mix(rows.withColumn("_turn", turn), id_col="_turn").where("copies > 0")
-    copies = mixed.select(F.col("_turn._row").alias("_row"), F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
-    return rows.join(copies, "_row").select(*docs.columns)
+    rows = keyed(docs)
+    taken = copies(docs.sparkSession, rows)
+    rows = once(rows, taken.where("_rows > 1").select("_key"))
+    turns = taken.where("_taken > 0").select("_key", F.explode(F.sequence(F.lit(1), F.col("_taken").cast("int"))).alias("_turn"))
+    return rows.join(turns, "_key").select(*docs.columns)
 
 
 def vocabulary() -> str:
@@ -69,14 +93,20 @@ def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+@saves_result
+def places(spark: SparkSession, pieces: DataFrame, capacity: int) -> DataFrame:
+    return packing.pack(pieces, capacity, id_cols=("doc_id", "piece"))
+
+
 def as_sequences(docs: DataFrame, rank_file: str | None = None, capacity: int = 2048) -> DataFrame:
     """Token ids of every document with their places in training sequences of
     ``capacity`` tokens.
 
     ``rank_file`` holds the tokenizer's vocabulary as ranks and defaults to
-    :func:`vocabulary`.  Places are found without the ids, which join them last.
+    :func:`vocabulary`; its ids have to fit in 16 bits, and that is how
+    ``ids`` holds them.  Places are found without the ids, which join them last.
     """
-    pieces = packing.token_pieces(docs, rank_file or vocabulary(), capacity)
+    pieces = packing.token_pieces(docs, rank_file or vocabulary(), capacity, id_bytes=2)
     pieces = materialize(pieces.withColumn("_row", F.monotonically_increasing_id()), "token-ids")
-    placed = packing.pack(pieces.drop("ids"), capacity)
+    placed = places(docs.sparkSession, pieces.drop("ids"), capacity)
     return placed.join(pieces.select("_row", "ids"), "_row").drop("_row")

@@ -23,6 +23,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def boxed(docs: DataFrame, text_col: str) -> DataFrame:
+    """``text`` and, out of the way of an operator's own columns, all others in ``_doc``."""
+    return docs.select(F.col(text_col).alias("text"), F.struct(*(F.col(c) for c in docs.columns if c != text_col)).alias("_doc"))
+
+
+def unboxed(rows: DataFrame, columns: list[str], changed: dict[str, Column]) -> DataFrame:
+    """The ``columns`` that :func:`boxed` put away, some of them ``changed``."""
+    return rows.select(*((changed[c] if c in changed else F.col("_doc")[c]).alias(c) for c in columns))
+
+
 def words(text: Column) -> Column:
     """The words of a text in order; an empty array for a null text."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), WORD_GAP), lambda w: w != "")
