@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalspark.llm import stages
-from vitalspark.session import materialize
+from vitalspark.session import materialize, saves_result
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,12 +42,15 @@ STAGES = [
 ]
 
 
+@saves_result
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applies all stages to ``documents.parquet`` in ``data_dir``.
 
-    Each stage's result is written as Parquet and read again by the next.
+    Each stage's result is written as Parquet and read again by the next; only
+    the last one's stays.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    for name, stage in STAGES:
+    *before, (_, last) = STAGES
+    for name, stage in before:
         docs = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
-    return docs
+    return last(spark, docs, data_dir)
