@@ -18,11 +18,14 @@ from vitalspark.session import materialize, saves_result
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_key``, which only wholly equal rows share.
+    """``docs`` with ``_key``, a text that only wholly equal rows share.
 
     Keys are in the order of ids, null last.
     """
-    key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(*docs.columns).alias("digest"))
+    digits = lambda c: F.lpad(F.hex(c), 16, "0")
+    # Without its sign bit turned, a negative number's digits would come last.
+    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).bitwiseXOR(F.lit(-(1 << 63)))
+    key = F.concat(F.isnull("doc_id").cast("int").cast("string"), digits(number), digits(F.xxhash64(*docs.columns)))
     return docs.withColumn("_key", key)
 
 
