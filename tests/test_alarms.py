@@ -120,3 +120,12 @@ def test_alarm_settings(spark):
     assert [k for k, r in got.items() if r["recommended"]] == [(0.1, 0)]
     easy = alarms.compare_alarm_settings(rows, {0.1: -0.5, 0.02: -0.8}, (0, 4), (0.1, 0), tolerance=0.2).where("recommended").collect()
     assert [(r["contamination"], r["smoothing_window"]) for r in easy] == [(0.02, 4)]
+
+
+def test_alerts_with_and_without_bumps(spark):
+    # (scenario, truth, bumped, alert before, alert after)
+    rows = [("a", 0, True, False, True), ("a", 1, True, False, True), ("a", 1, False, True, False), ("a", 1, False, True, True), ("b", 0, False, False, False)]
+    before = spark.createDataFrame([(1, i, *r[:4]) for i, r in enumerate(rows)], "patient_id bigint, seq bigint, scenario string, ground_truth int, bumped boolean, should_alert boolean")
+    after = spark.createDataFrame([(1, i, r[4]) for i, r in enumerate(rows)], "patient_id bigint, seq bigint, should_alert boolean")
+    got = {r["scenario"]: tuple(r)[1:] for r in alarms.compare_alerts(before, after).collect()}
+    assert got == {"a": (4, 2, 2, 3, 2, 1, 1), "b": (1, 0, 0, 0, 0, 0, 0)}
