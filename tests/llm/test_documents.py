@@ -97,6 +97,17 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert len(homes["hot"]) <= 6
 
 
+def test_groups_that_fit_a_shard_stay_whole(spark):
+    # Twelve rows per shard; single rows can fill what groups leave.
+    texts = [f"group {i}" for i in range(20) for _ in range(2 + i % 5)] + [f"single {i}" for i in range(40)]
+    got = sharding.shard_documents(table(spark, texts), 10).collect()
+    homes = defaultdict(set)
+    for r in got:
+        homes[texts[r["doc_id"]]].add(r["shard"])
+    assert all(len(s) == 1 for s in homes.values())
+    assert Counter(r["shard"] for r in got) == Counter({s: len(texts) // 10 for s in range(10)})
+
+
 def test_near_duplicates_match_all_pairs(spark):
     words = [f"v{i}" for i in range(100)]
     texts = [None, "", "alone", "ALONE", "Alone b", " ".join(words)]

@@ -4,22 +4,20 @@ Balanced label propagation: every row starts in a shard drawn by its id.  In
 each round, linked rows ask for the shard where most of their neighbours are,
 and quotas on each shard's free room decide how many may move.  Rows of one
 group of links are alike to their neighbours, so the state is the number of
-rows per group and shard, not one label per row or pair.  A final pass evens
-the shards out to the row.
+rows per group and shard, not one label per row or pair.  Rounds end when
+nothing moves any more; unlinked rows then fill each shard to the row.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate, count, pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalspark.llm.tables import ranked
 from vitalspark.session import materialize
 
-# Rounds of moves.  Groups that fit a shard gather in one or two; more rounds
-# serve those that wait for room.
-ROUNDS = 6
-
 
 def gather(votes: DataFrame, n_shards: int, n_rows: int) -> DataFrame:
     """Moves linked rows towards their neighbours' shards.
@@ -32,7 +30,8 @@ def gather(votes: DataFrame, n_shards: int, n_rows: int) -> DataFrame:
     total = F.sum("n").over(group)
     # Draws break ties without favouring low shard numbers.
     place = F.row_number().over(group.orderBy(F.desc("n"), F.xxhash64("group", "shard")))
-    for turn in range(ROUNDS):
+    waiting = None
+    for turn in count():
         asked = votes.withColumn("_best", place <= F.ceil(total / capacity))
         goals = F.array_sort(F.collect_set(F.when(F.col("_best"), F.col("shard"))).over(group))
         asked = asked.withColumn("_goals", goals)
@@ -42,8 +41,11 @@ def gather(votes: DataFrame, n_shards: int, n_rows: int) -> DataFrame:
         asked = materialize(asked.select("group", "shard", "n", "goal"), "requests")
         leaves = F.col("goal") != F.col("shard")
         arriving = dict(asked.where(leaves).groupBy("goal").agg(F.sum("n")).collect())
-        if not arriving:
+        # Rows only ever leave for their group's best shards, so their number
+        # falls until those left find no room.
+        if sum(arriving.values()) in (0, waiting):
             break
+        waiting = sum(arriving.values())
         staying = dict(asked.where(~leaves).groupBy("shard").agg(F.sum("n")).collect())
         # What a shard can take in once those that ask to leave have left.
         quota = [min(1.0, max(0, capacity - staying.get(s, 0)) / arriving.get(s, 1)) for s in range(n_shards)]
@@ -63,35 +65,93 @@ def gather(votes: DataFrame, n_shards: int, n_rows: int) -> DataFrame:
     return votes.groupBy("group").agg(best.alias("shard"), F.sum("n").alias("n"))
 
 
+def plan_moves(counts: dict[tuple[int, int], int], room: list[int]) -> list[tuple[int, int, int, int, int]]:
+    """Whole groups that leave shards beyond their quota for others with room.
+
+    ``counts`` has the number of groups by (shard, size), ``room`` the rows
+    each shard can still take, negative beyond its quota.  Returns (shard, size,
+    first, end, new shard), where first and end count the groups of a kind.
+    """
+    leaving = []
+    for s in [s for s, free in enumerate(room) if free < 0]:
+        sizes = sorted((n for shard, n in counts if shard == s), reverse=True)
+        gone = dict.fromkeys(sizes, 0)
+        for n in sizes:
+            gone[n] = min(counts[s, n], -room[s] // n)
+            room[s] += n * gone[n]
+        # What is still too much is less than any group that stays.
+        if room[s] < 0 and (least := min((n for n in sizes if gone[n] < counts[s, n]), default=0)):
+            gone[least] += 1
+            room[s] += least
+        leaving += [(n, s, k) for n, k in gone.items() if k]
+    moves = []
+    for n, s, k in sorted(leaving, reverse=True):
+        at = 0
+        while at < k:
+            new = max(range(len(room)), key=room.__getitem__)
+            m = min(k - at, room[new] // n, -(-k // len(room)))
+            if m <= 0:
+                # No shard can take it whole: it stays, and will be cut.
+                room[s] -= n * (k - at)
+                break
+            moves.append((s, n, at, at + m, new))
+            room[new] -= n * m
+            at += m
+    return moves
+
+
+def within_quotas(homes: DataFrame, quotas: list[int]) -> DataFrame:
+    """Moves whole groups (``group``, ``shard``, ``n``) out of shards beyond their quota."""
+    # One row for each shard and size of group.
+    counts = {(r["shard"], r["n"]): r["count"] for r in homes.groupBy("shard", "n").count().collect()}
+    room = list(quotas)
+    for (s, n), k in counts.items():
+        room[s] -= n * k
+    if not (moves := plan_moves(counts, room)):
+        return homes
+    first, start = 0, {}
+    for kind in sorted(counts):
+        start[kind] = first
+        first += counts[kind]
+    plan = homes.sparkSession.createDataFrame(
+        [(start[s, n] + a, start[s, n] + b, s, n, new) for s, n, a, b, new in moves], "_from long, _to long, _shard int, _n long, _new int"
+    )
+    order = [F.col("shard"), F.col("n"), F.xxhash64("group"), F.col("group")]
+    rows = ranked(homes, order, "groups")
+    moved = (F.col("shard") == F.col("_shard")) & (F.col("n") == F.col("_n")) & (F.col("rank") >= F.col("_from")) & (F.col("rank") < F.col("_to"))
+    return rows.join(F.broadcast(plan), moved, "left").select("group", F.coalesce("_new", "shard").alias("shard"), "n")
+
+
 def even_shards(rows: DataFrame, n_shards: int, id_col: str, group_col: str) -> DataFrame:
     """Adds ``shard`` (0 to ``n_shards`` - 1) and ``slot`` (gapless from 0 in it).
 
     Shard sizes differ by one row at most.  Rows that share a non-null
     ``group_col`` are linked; a group is cut only where it exceeds a shard or
-    meets a shard's end.  ``rows`` has to be a saved table.  Repeated rows are
+    where groups that found no room move a shard's end.  ``rows`` has to be a saved table.  Repeated rows are
     placed each on their own; an empty table gives an empty result.
     """
     n_rows = rows.count()
     drawn = F.pmod(F.xxhash64(id_col), F.lit(n_shards)).cast("int")
     votes = rows.where(F.col(group_col).isNotNull()).groupBy(F.col(group_col).alias("group"), drawn.alias("shard")).agg(F.count("*").alias("n"))
     linked = votes.withColumn("_all", F.sum("n").over(Window.partitionBy("group"))).where("_all > 1").drop("_all")
-    votes = materialize(gather(materialize(linked, "votes"), n_shards, n_rows), "homes")
+    first = [-(-s * n_rows // n_shards) for s in range(n_shards + 1)]
+    quotas = [b - a for a, b in pairwise(first)]
+    gathered = materialize(gather(materialize(linked, "votes"), n_shards, n_rows), "gathered")
+    votes = materialize(within_quotas(gathered, quotas), "homes")
     load = {r["shard"]: r["n"] for r in votes.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-    # Unlinked rows fill what room is left, in proportion.
-    ends, end = [], 0
-    for s in range(n_shards):
-        end += max(0, n_rows // n_shards + 1 - load.get(s, 0))
-        ends.append(end)
-    at = F.pmod(F.xxhash64(id_col, F.lit("fill")), F.lit(max(1, end)))
-    fill = F.size(F.filter(F.array(*[F.lit(e) for e in ends]), lambda e: e <= at))
+    # Unlinked rows fill exactly the room that each shard has left.
+    ends = list(accumulate(max(0, q - load.get(s, 0)) for s, q in enumerate(quotas)))
     homes = votes.select(F.col("group").alias("_group"), F.col("shard").alias("_home"))
-    labelled = rows.join(homes, F.col(group_col) == F.col("_group"), "left").withColumn("_label", F.coalesce("_home", fill))
-    labelled = materialize(labelled.drop("_group", "_home"), "labels")
-    order = [F.col("_label"), F.col(group_col), F.col(id_col)]
-    out = ranked(labelled, order, "sharded")
+    placed = materialize(rows.join(homes, F.col(group_col) == F.col("_group"), "left").drop("_group"), "homes")
+    alone = ranked(placed.where("_home IS NULL"), [F.xxhash64(id_col), F.col(id_col)], "unlinked")
+    fill = F.least(F.size(F.filter(F.array(*map(F.lit, ends)), lambda e: e <= F.col("rank"))), F.lit(n_shards - 1))
+    labelled = placed.where("_home IS NOT NULL").withColumn("_label", F.col("_home")).unionByName(alone.withColumn("_label", fill).drop("rank"))
+    # They also come last in their shard, where its end may have to move.
+    order = [F.col("_label"), F.isnull("_home"), F.col(group_col), F.col(id_col)]
+    out = ranked(materialize(labelled, "labels"), order, "sharded")
     shard = F.floor(F.col("rank") * n_shards / F.lit(max(1, n_rows)))
-    first = F.ceil(F.col("shard") * n_rows / F.lit(n_shards))
-    return out.withColumn("shard", shard.cast("int")).withColumn("slot", F.col("rank") - first).drop("rank", "_label")
+    start = F.element_at(F.array(*map(F.lit, first)), shard.cast("int") + 1)
+    return out.withColumn("shard", shard.cast("int")).withColumn("slot", F.col("rank") - start).drop("rank", "_label", "_home")
 
 
 def shard_documents(docs: DataFrame, n_shards: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
