@@ -26,6 +26,7 @@ from vitalspark.operators.features import (
     rate_of_change,
     rolling_stats,
     threshold_anomalies,
+    without_gaps,
     zscore,
 )
 from vitalspark.operators.forest import (
@@ -362,22 +363,25 @@ def _scaled(training, scaler_rows):
 
 
 def fit_models(spark, feats, versions):
-    """Fit scaler and forest once on the normal cohort of featurized rows.
+    """:func:`fit_on` the normal cohort of featurized rows."""
+    return fit_on(spark, materialize(impute_chunked(_normal(feats), mode="fit").drop(CHUNK), "training"), versions)
 
-    ``versions`` maps a version name to ``(contamination, smoothing_window)``;
-    the same seed and rows give the same trees, so versions differ only in
+
+def fit_on(spark, training, versions):
+    """Fit scaler and forest once on all rows of ``training``, a saved table.
+
+    Its ``features`` are imputed for fitting.  ``versions`` maps a version name
+    to ``(contamination, smoothing_window)``; the same seed and rows give the same trees, so versions differ only in
     their thresholds, each an exact quantile of the training scores.
     Returns ``{version: (nodes, scaler, params)}``.
     """
-    normal = _normal(feats)
-    training = materialize(impute_chunked(normal, mode="fit").drop(CHUNK), "training")
     scaler = fit_scaler(training, DEFAULT_FEATURES.names()).orderBy("position")
     scaler_rows = scaler.collect()
     x = _scaled(training, scaler_rows)
     n = training.count()
     node_rows = fit_forest(x, n).collect()
     psi = min(DEFAULT_FOREST.sample_size, n)
-    scored = impute_chunked(normal, mode="score").drop(CHUNK)
+    scored = training.withColumn("features", without_gaps("features"))
     out = {}
     scores = None
     for version, (contamination, smoothing) in versions.items():
@@ -942,7 +946,7 @@ def q_format_predictions(spark, data_dir, now=None, out=None):
     return spark.read.schema(records.schema).json(path)
 
 
-def _request_files(data_dir: str) -> str:
+def request_files(data_dir: str) -> str:
     """The requests as a pattern, which a stream reads whether the table is one
     file or a folder of them."""
     return f"{data_dir}/vital_requests.parque[t]"
@@ -952,7 +956,7 @@ def q_stream_score(spark, data_dir, now=None, out=None):
     """Run the stateless scoring stream over the requests table to completion."""
     path = output_path(spark, out, "stream_score")
     q = stream_single(
-        spark, _request_files(data_dir), served_model(spark, data_dir), f"{path}/out", f"{path}/checkpoint", now
+        spark, request_files(data_dir), served_model(spark, data_dir), f"{path}/out", f"{path}/checkpoint", now
     )
     q.awaitTermination()
     return read_stream_output(spark, f"{path}/out")
@@ -962,7 +966,7 @@ def q_stream_score_history(spark, data_dir, out=None, watermark="1 day"):
     """Run the stateful scoring stream (per-patient history, watermark) to completion."""
     path = output_path(spark, out, "stream_history")
     q = stream_with_history(
-        spark, _request_files(data_dir), served_model(spark, data_dir), f"{path}/predictions", f"{path}/checkpoint", watermark
+        spark, request_files(data_dir), served_model(spark, data_dir), f"{path}/predictions", f"{path}/checkpoint", watermark
     )
     q.awaitTermination()
     return spark.read.parquet(f"{path}/predictions")

@@ -49,10 +49,10 @@ def iso_utc(ts: Column) -> Column:
     return F.when(ts.isNotNull(), F.concat(base, frac))
 
 
-def format_predictions(df: DataFrame) -> DataFrame:
+def format_predictions(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Shape scored readings into the ten-field prediction record.
 
-    A NULL flag is false, a NULL score 0, and NULL map or shock index in the
+    Columns named in ``keep`` follow it.  A NULL flag is false, a NULL score 0, and NULL map or shock index in the
     summary 0.
     """
     summary = F.struct(
@@ -73,6 +73,7 @@ def format_predictions(df: DataFrame) -> DataFrame:
         "should_alert",
         "alert_reason",
         summary.alias("vitals_summary"),
+        *keep,
     )
 
 
@@ -152,3 +153,19 @@ def score_batch_requests(requests: DataFrame, model: ForestModel, now=None) -> t
     batch = requests.where(F.col("endpoint") == F.lit(BATCH))
     accepted, rejected, broken = split_requests(batch, now)
     return format_predictions(score_batch_readings(accepted, model)), rejected, broken
+
+
+def assess_requests(requests: DataFrame, model: ForestModel) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Requests of both endpoints to ``(predictions, checked readings, broken)``.
+
+    All three keep ``received_at`` and ``sent_to``, the endpoint; readings and
+    predictions also ``own_time``, the time that a reading carries itself.
+    """
+    sent = requests.withColumn("sent_to", F.col("endpoint"))
+    parsed, broken = parse_requests(sent, keep=("received_at", "sent_to"), checkpoint=True, own_time="own_time")
+    checked = validate_readings(parsed)
+    accepted = checked.where("accepted").drop("accepted", "violations")
+    single = score_single(accepted.where(F.col("sent_to") == F.lit(SINGLE)), model)
+    batch = score_batch_readings(accepted.where(F.col("sent_to") == F.lit(BATCH)), model)
+    keep = ("received_at", "sent_to", "own_time")
+    return format_predictions(single, keep).unionByName(format_predictions(batch, keep)), checked, broken

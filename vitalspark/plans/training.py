@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from vitalspark.config import NORMAL_SCENARIO, REALTIME_SCENARIO, VITALS
 from vitalspark.operators import evaluation
-from vitalspark.operators.features import DEFAULT_FEATURES, impute_chunked, without_gaps
+from vitalspark.operators.features import DEFAULT_FEATURES, impute_chunked, threshold_anomalies, without_gaps
 from vitalspark.operators.forest import DEFAULT_FOREST, fit_forest, fit_scaler, flag_scores, params_frame, score_by, score_column
 from vitalspark.operators.quantiles import grouped_quantiles
-from vitalspark.plans.batch import featurize, smooth_flags
-from vitalspark.plans.jobs import KEY, READING_COLUMNS, cleaned, model, output_path, table
+from vitalspark.plans.batch import clean_recordings, featurize, smooth_columns, smooth_flags
+from vitalspark.plans.jobs import KEY, READING_COLUMNS, cleaned, fit_on, model, output_path, table
 from vitalspark.plans.series import CHUNK
 from vitalspark.session import materialize, writes_result
 from vitalspark.sources import model_store
@@ -169,6 +169,12 @@ def recordings_from_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame,
     return recordings, aside, broken
 
 
+def as_readings(recordings: DataFrame) -> DataFrame:
+    """Recordings in the columns of raw readings."""
+    blank = {"scenario": F.lit(REALTIME_SCENARIO), "event_time_sec": F.lit(None).cast("double")}
+    return recordings.withColumns(blank).select(*READING_COLUMNS)
+
+
 @writes_result
 def q_recordings_from_requests(spark, data_dir, out=None):
     """Rebuild patients' recordings from the service's requests, each reading once.
@@ -182,6 +188,63 @@ def q_recordings_from_requests(spark, data_dir, out=None):
     aside.write.parquet(f"{path}/set_aside")
     broken.write.parquet(f"{path}/broken")
     result = spark.read.parquet(f"{path}/received")
-    blank = {"scenario": F.lit(REALTIME_SCENARIO), "event_time_sec": F.lit(None).cast("double")}
-    result.withColumns(blank).select(*READING_COLUMNS).write.parquet(f"{path}/vitals.parquet")
+    as_readings(result).write.parquet(f"{path}/vitals.parquet")
     return result
+
+
+def compare_retrained(rows: DataFrame, models: dict[str, model_store.ForestModel], training_rows: int, tolerance: float = 0.02) -> DataFrame:
+    """The ``served`` and the ``retrained`` model on the same labelled readings.
+
+    ``rows`` has ``ground_truth`` and a smoothed flag named as each model.  The
+    retrained model is recommended unless it is missing or its recall is more
+    than ``tolerance`` lower.
+    """
+    names = ("served", "retrained")
+    metrics = {m: evaluation.metric_columns(f"{m}_") for m in names}
+    flags = rows.withColumns({m: F.lit(False) for m in names if m not in models})
+    counts = flags.agg(*(agg for m in names for agg in evaluation.confusion_aggs(flag=m, prefix=f"{m}_")))
+    worse = F.lit("retrained" not in models) | (metrics["retrained"]["recall"] - metrics["served"]["recall"] < -tolerance)
+    each = []
+    for m in names:
+        there = lambda c, m=m: F.when(F.lit(m in models), c)
+        each.append(
+            F.struct(
+                F.lit(m).alias("model"),
+                F.lit(training_rows if m == "retrained" else None).cast("long").alias("training_rows"),
+                F.lit(models[m].threshold if m in models else None).cast("double").alias("threshold"),
+                there(F.col(f"{m}_fp")).alias("false_positives"),
+                *(there(metrics[m][k]).alias(k) for k in ("precision", "recall", "false_positive_rate")),
+                (worse if m == "served" else ~worse).alias("recommended"),
+            )
+        )
+    return counts.select(F.inline(F.array(*each)))
+
+
+@writes_result
+def q_retrain_from_requests(spark, data_dir, contamination=0.05, smoothing_window=30, out=None):
+    """Retrain the anomaly model on the patients that the service has seen.
+
+    Requests carry no labels, so the model learns from readings within the
+    fixed vital thresholds.  It is saved apart from the served model, and both
+    are compared on the labelled recordings.
+    """
+    path = output_path(spark, out, "retrained")
+    recordings, _, _ = recordings_from_requests(table(spark, data_dir, "vital_requests"))
+    seen = clean_recordings(materialize(as_readings(recordings), "recordings"))
+    seen = threshold_anomalies(impute_chunked(featurize(seen, risk=False), mode="fit").drop(CHUNK))
+    training = materialize(seen.where(~F.col("statistical_anomaly")).select(*KEY, "features"), "training")
+
+    models = {"served": model(spark, data_dir, "v2")}
+    training_rows = training.count()
+    if training_rows:
+        fitted = fit_on(spark, training, {"retrained": (contamination, smoothing_window)})["retrained"]
+        model_store.save_model_tables(*fitted, f"{path}/model", "retrained")
+        models["retrained"] = model(spark, f"{path}/model", "retrained")
+
+    rows = model_features(spark, data_dir).withColumn("features", without_gaps("features"))
+    flags = {f"_{name}": F.coalesce(score_column(m) < F.lit(m.threshold), F.lit(False)) for name, m in models.items()}
+    rows = materialize(rows.withColumns(flags).drop("features"), "flags")
+    rows = smooth_columns(rows, {name: (f"_{name}", smoothing_window) for name in models}).drop(*flags)
+    evaluation.ground_truth(rows).write.parquet(f"{path}/predictions")
+    compare_retrained(spark.read.parquet(f"{path}/predictions"), models, training_rows).write.parquet(f"{path}/comparison")
+    return spark.read.parquet(f"{path}/comparison")

@@ -49,6 +49,13 @@ def new_location(spark: SparkSession, name: str) -> str:
 _stages: ContextVar[list[str] | None] = ContextVar("stages", default=None)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the running job has written."""
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def own_stages(spark: SparkSession) -> Iterator[None]:
     """Removes the tables that :func:`materialize` writes in this block.
@@ -61,10 +68,8 @@ def own_stages(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _stages.reset(token)
-        context = spark.sparkContext
         for p in paths:
-            path = context._jvm.org.apache.hadoop.fs.Path(p)
-            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+            remove(spark, p)
 
 
 def writes_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
