@@ -25,3 +25,13 @@ def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [0.5])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in search.nearest(table, table.where("vec_id = 0")).collect()] == [(0, 1, 1, 1024 * 512)]
     assert search.nearest(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_queries_that_are_no_candidates(spark):
+    draw = np.random.default_rng(2)
+    vectors, asked = draw.normal(size=(300, 8)) * 0.1, draw.normal(size=(40, 8)) * 3
+    table = lambda rows, first: spark.createDataFrame([(first + i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = search.nearest(table(vectors, 0), table(asked, 1000), k=3).collect()
+    score = np.floor(asked * 1024).astype(np.int64) @ np.floor(vectors * 1024).astype(np.int64).T
+    want = {(1000 + q, n + 1, i, score[q, i]) for q in range(40) for n, i in enumerate(sorted(range(300), key=lambda i: (-score[q, i], i))[:3])}
+    assert {tuple(r) for r in got} == want

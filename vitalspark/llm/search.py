@@ -23,7 +23,7 @@ from vitalspark.session import materialize
 # Queries sent to the executors at a time: what bounds each broadcast.
 QUERIES = 8192
 # Candidates scored at a time.
-CANDIDATES = 2048
+CANDIDATES = 1024
 # Segments per vector, from coarse to fine.
 LEVELS = (4, 16)
 
@@ -61,19 +61,12 @@ def best(query: np.ndarray, ids: np.ndarray, score: np.ndarray, k: int) -> np.nd
 
 def search_block(candidates: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
     """The k best candidates per partition for a block of queries."""
-    # The queries' best scores among themselves are a floor for the result.
-    floor = np.full(len(ids), -np.inf)
-    if len(ids) > k:
-        for at in range(0, len(ids), CANDIDATES):
-            own = queries[at : at + CANDIDATES] @ queries.T
-            own[ids[at : at + CANDIDATES, None] == ids[None, :]] = -np.inf
-            floor[at : at + CANDIDATES] = np.partition(own, -k, axis=1)[:, -k]
-    levels = [summary(queries, n) for n in LEVELS]
-    sent = candidates.sparkSession.sparkContext.broadcast((ids, queries, floor, levels))
+    sent = candidates.sparkSession.sparkContext.broadcast((ids, queries, [summary(queries, n) for n in LEVELS]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, queries, floor, levels = sent.value
-        floor = floor.copy()
+        ids, queries, levels = sent.value
+        # Each query's k-th best score so far, which no better match is below.
+        floor = np.full(len(ids), -np.inf)
         none = np.empty(0, dtype=np.int64)
         query, found, score = none, none, none
         for b in batches:
@@ -88,7 +81,10 @@ def search_block(candidates: DataFrame, ids: np.ndarray, queries: np.ndarray, k:
                     may = bound + 1 + 1e-9 * np.abs(bound) >= floor[open_]
                     alive, open_ = alive[may.any(axis=1)], open_[may.any(axis=0)]
                 exact = v[alive] @ queries[open_].T
-                c, q = np.nonzero((exact >= floor[open_]) & (names[alive][:, None] != ids[open_][None, :]))
+                exact[names[alive][:, None] == ids[open_][None, :]] = -np.inf
+                if len(alive) >= k:
+                    floor[open_] = np.maximum(floor[open_], np.partition(exact, -k, axis=0)[-k])
+                c, q = np.nonzero((exact >= floor[open_]) & (exact > -np.inf))
                 query = np.concatenate([query, open_[q]])
                 found = np.concatenate([found, names[alive][c]])
                 score = np.concatenate([score, exact[c, q].astype(np.int64)])
