@@ -122,6 +122,9 @@ def test_late_readings_find_their_history_among_many():
     late = [x[x["request_id"] == 700].reset_index(drop=True) for x in (whole, parts)]
     # The output schema sets the types.
     pd.testing.assert_frame_equal(*late, check_dtype=False)
+    pieces = list(_history_step(60, 300, 3_600_000, 86_400_000, piece=100)((7,), iter([table]), _State()))
+    assert [len(p) for p in pieces] == [100] * 7 + [1]
+    pd.testing.assert_frame_equal(pd.concat(pieces, ignore_index=True), whole.reset_index(drop=True))
 
 
 def test_streams_read_a_table_of_several_files(spark, data_root):
