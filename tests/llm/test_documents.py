@@ -131,18 +131,24 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r["doc_id"]: r["n_shingles"] for r in got} == {i: len(s) for i, s in enumerate(sets)}
 
 
-def test_members_of_a_bucket_meet_across_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("main", [1, 20])
+def test_members_of_a_bucket_meet_across_blocks(spark, monkeypatch, main):
     monkeypatch.setattr(neardups, "BLOCK_SHINGLES", 700)
     # Each text changes other words of the same original.
     texts = [" ".join(f"x{i}" if (w * 7 + i * 13) % 100 < i % 9 else f"v{w}" for w in range(100)) for i in range(30)]
     like = neardups.Similarity(shingle=2, percent=80)
     docs = table(spark, texts)
-    members = neardups.signatures(docs, like, "doc_id", "text").selectExpr("*", "1 AS bucket", "id AS component", "id > 0 AS apart")
+    members = neardups.signatures(docs, like, "doc_id", "text").selectExpr(
+        "*", "1 AS bucket", f"IF(id < {main}, 0, id) AS component", f"id >= {main} AS apart"
+    )
     got = neardups.links_between(members, docs, like, "doc_id", "text").collect()
     sets = [set(zip(t.split(), t.split()[1:], strict=False)) for t in texts]
-    want = {(a, b) for a in range(30) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    want = {(a, b) for a in range(main, 30) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
     assert 0 < len(want) < 435
-    assert sorted((r["a"], r["b"]) for r in got) == sorted(want)
+    # One link to the main component is enough.
+    assert {(r["a"], r["b"]) for r in got} <= want
+    part = lambda pairs: sorted({(a, max(b, main - 1)) for a, b in pairs})
+    assert part((r["a"], r["b"]) for r in got) == part(want)
 
 
 def test_repeated_passages_match_all_windows(spark):

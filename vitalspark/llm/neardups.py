@@ -153,18 +153,26 @@ def links_between(members: DataFrame, docs: DataFrame, like: Similarity, id_col:
     """Links (a, b) between different components that meet in a bucket.
 
     ``members`` has ``bucket``, ``id``, ``component``, ``apart`` (outside the
-    bucket's main component), ``n`` and the sketch.  A large bucket is dealt into
-    blocks, and every two blocks meet in a task of their own, which compares full
-    sets and passes on one link per document and component.
+    bucket's main component), ``n`` and the sketch.  Both kinds of members are
+    dealt into blocks.  Every block of members apart meets each other block in a
+    task of its own, which compares full sets and passes on one link per document
+    and component.  Two blocks of the main component never meet, so a few
+    members apart cost few copies of a large bucket.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     sketch = [f"s{i}" for i in range(SKETCH_WORDS)]
-    blocks = members.groupBy("bucket").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    kinds = {"apart_blocks": F.col("apart"), "main_blocks": ~F.col("apart")}
+    blocks = members.groupBy("bucket").agg(
+        *[F.greatest(F.lit(1), F.ceil(F.sum(F.when(k, F.col("n"))) / BLOCK_SHINGLES)).alias(c) for c, k in kinds.items()]
+    )
+    # Blocks of the main component are numbered after those apart.
+    draw, met = F.xxhash64("id"), F.col("apart_blocks") + F.when(F.col("apart"), F.col("main_blocks")).otherwise(0)
+    block = F.when(F.col("apart"), F.pmod(draw, "apart_blocks")).otherwise(F.col("apart_blocks") + F.pmod(draw, "main_blocks"))
+    other = F.explode(F.sequence(F.lit(0), met - 1)).alias("other")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     dealt = (
         members.join(blocks, "bucket")
-        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+        .withColumn("block", block)
         .join(texts, "id")
         .select("*", other)
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
