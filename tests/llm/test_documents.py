@@ -131,6 +131,20 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r["doc_id"]: r["n_shingles"] for r in got} == {i: len(s) for i, s in enumerate(sets)}
 
 
+def test_links_draw_different_texts_together(spark):
+    docs = table(spark, [f"text {i}" for i in range(400)])
+    # Half of the texts come from hosts with eight pages; some hosts mirror each other.
+    hosts = [(i, f"host {i // 8}") for i in range(200)] + [(i, f"mirrors {i // 16}") for i in range(0, 200, 3)]
+    links = spark.createDataFrame(hosts, "doc_id long, hub string")
+    pairs = [(a, b) for a in range(200) for b in range(a) if a // 8 == b // 8]
+    cut = []
+    for given in (None, links):
+        shard = {r["doc_id"]: r["shard"] for r in sharding.shard_documents(docs, 10, links=given).collect()}
+        assert Counter(shard.values()) == Counter({s: 40 for s in range(10)})
+        cut.append(sum(shard[a] != shard[b] for a, b in pairs))
+    assert cut[1] < cut[0] / 2
+
+
 @pytest.mark.parametrize("main", [1, 20])
 def test_members_of_a_bucket_meet_across_blocks(spark, monkeypatch, main):
     monkeypatch.setattr(neardups, "BLOCK_SHINGLES", 700)

@@ -1,11 +1,11 @@
 """Splits a table into even shards that keep linked rows together.
 
 Balanced label propagation: every row starts in a shard drawn by its id.  In
-each round, linked rows ask for the shard where most of their neighbours are,
-and quotas on each shard's free room decide how many may move.  Rows of one
-group of links are alike to their neighbours, so the state is the number of
-rows per group and shard, not one label per row or pair.  Rounds end when
-nothing moves any more; unlinked rows then fill each shard to the row.
+each round, joins over the links show every row where most of its neighbours
+are, and quotas on each shard's free room decide how many may move there.
+Links go through hubs, such as a text that several rows share, so their number
+grows with the rows and not with the pairs.  Rounds end when no fewer rows ask
+to move; unlinked rows then fill each shard to the row.
 """
 
 from __future__ import annotations
@@ -19,50 +19,42 @@ from vitalspark.llm.tables import ranked
 from vitalspark.session import materialize
 
 
-def gather(votes: DataFrame, n_shards: int, n_rows: int) -> DataFrame:
+def propagate(links: DataFrame, n_shards: int, n_rows: int) -> DataFrame:
     """Moves linked rows towards their neighbours' shards.
 
-    ``votes`` has ``group``, ``shard`` and the number ``n`` of the group's rows
-    there; the result has one shard per group and the group's size.
+    ``links`` is a saved table of ``row``, ``hub`` and the row's first ``shard``;
+    rows that share a hub are neighbours.  A hub with more rows than a shard
+    holds draws them to several.  Returns ``row`` and ``shard``.
     """
     capacity = max(1, n_rows // n_shards)
-    group = Window.partitionBy("group")
-    total = F.sum("n").over(group)
+    hub = Window.partitionBy("hub")
     # Draws break ties without favouring low shard numbers.
-    place = F.row_number().over(group.orderBy(F.desc("n"), F.xxhash64("group", "shard")))
+    place = F.row_number().over(hub.orderBy(F.desc("n"), F.xxhash64("hub", "shard")))
     waiting = None
     for turn in count():
-        asked = votes.withColumn("_best", place <= F.ceil(total / capacity))
-        goals = F.array_sort(F.collect_set(F.when(F.col("_best"), F.col("shard"))).over(group))
-        asked = asked.withColumn("_goals", goals)
-        draw = F.xxhash64("group", "shard", F.lit(turn))
-        goal = F.element_at("_goals", (F.pmod(draw, F.size("_goals")) + 1).cast("int"))
-        asked = asked.withColumn("goal", F.when(F.col("_best"), F.col("shard")).otherwise(goal))
-        asked = materialize(asked.select("group", "shard", "n", "goal"), "requests")
+        votes = links.groupBy("hub", "shard").agg(F.count("*").alias("n"))
+        best = votes.withColumn("_best", place <= F.ceil(F.sum("n").over(hub) / capacity)).where("_best")
+        best = best.groupBy("hub").agg(F.array_sort(F.collect_list(F.struct("shard", "n"))).alias("goals"))
+        draw = F.xxhash64("row", F.lit(turn))
+        here = F.filter("goals", lambda g: g["shard"] == F.col("shard"))
+        goal = F.coalesce(F.get(here, F.lit(0)), F.get("goals", F.pmod(draw, F.size("goals")).cast("int")))
+        wishes = links.join(best, "hub").select("row", "shard", goal.alias("g")).groupBy("row", "shard", F.col("g.shard").alias("goal"))
+        most = F.max(F.struct(F.col("n"), F.col("goal") == F.col("shard"), F.col("goal")))["goal"]
+        asked = wishes.agg(F.sum("g.n").alias("n")).groupBy("row", "shard").agg(most.alias("goal"))
+        asked = materialize(asked, "requests")
         leaves = F.col("goal") != F.col("shard")
-        arriving = dict(asked.where(leaves).groupBy("goal").agg(F.sum("n")).collect())
-        # Rows only ever leave for their group's best shards, so their number
-        # falls until those left find no room.
-        if sum(arriving.values()) in (0, waiting):
-            break
-        waiting = sum(arriving.values())
-        staying = dict(asked.where(~leaves).groupBy("shard").agg(F.sum("n")).collect())
+        arriving = dict(asked.where(leaves).groupBy("goal").count().collect())
+        asking = sum(arriving.values())
+        if not asking or (waiting is not None and asking >= waiting):
+            return asked.select("row", "shard")
+        waiting = asking
+        staying = dict(asked.where(~leaves).groupBy("shard").count().collect())
         # What a shard can take in once those that ask to leave have left.
         quota = [min(1.0, max(0, capacity - staying.get(s, 0)) / arriving.get(s, 1)) for s in range(n_shards)]
         share = F.element_at(F.array(*map(F.lit, quota)), F.col("goal") + 1)
-        chance = F.when(share < 1, F.pmod(draw, F.lit(1 << 20)) / float(1 << 20)).otherwise(0.0)
-        moved = F.when(leaves, F.least(F.col("n"), F.floor(F.col("n") * share + chance))).otherwise(F.col("n"))
-        parts = F.array(
-            F.struct(F.col("goal").alias("shard"), moved.alias("n")),
-            F.struct(F.col("shard"), (F.col("n") - moved).alias("n")),
-        )
-        votes = materialize(
-            asked.select("group", F.inline(parts)).where("n > 0").groupBy("group", "shard").agg(F.sum("n").alias("n")), "votes"
-        )
-    # Whatever still waits for room, or exceeds a shard, goes to its group's
-    # best shard: the final pass moves the ends of shards, not single rows.
-    best = F.max(F.struct("n", F.xxhash64("group", "shard").alias("draw"), "shard"))["shard"]
-    return votes.groupBy("group").agg(best.alias("shard"), F.sum("n").alias("n"))
+        chance = F.pmod(F.xxhash64("row", F.lit(turn), F.lit("quota")), F.lit(1 << 20)) / float(1 << 20)
+        labels = asked.select("row", F.when(chance < share, F.col("goal")).otherwise(F.col("shard")).alias("shard"))
+        links = materialize(links.drop("shard").join(labels, "row"), "labels")
 
 
 def plan_moves(counts: dict[tuple[int, int], int], room: list[int]) -> list[tuple[int, int, int, int, int]]:
@@ -122,21 +114,33 @@ def within_quotas(homes: DataFrame, quotas: list[int]) -> DataFrame:
     return rows.join(F.broadcast(plan), moved, "left").select("group", F.coalesce("_new", "shard").alias("shard"), "n")
 
 
-def even_shards(rows: DataFrame, n_shards: int, id_col: str, group_col: str) -> DataFrame:
+def even_shards(rows: DataFrame, n_shards: int, id_col: str, group_col: str, links: DataFrame | None = None) -> DataFrame:
     """Adds ``shard`` (0 to ``n_shards`` - 1) and ``slot`` (gapless from 0 in it).
 
     Shard sizes differ by one row at most.  Rows that share a non-null
     ``group_col`` are linked; a group is cut only where it exceeds a shard or
-    where groups that found no room move a shard's end.  ``rows`` has to be a saved table.  Repeated rows are
-    placed each on their own; an empty table gives an empty result.
+    where groups that found no room move a shard's end.  ``links`` (``id_col``,
+    ``hub``) draws further rows together, which may still be parted.  ``rows``
+    has to be a saved table with a ``row`` number of its own for each row.
+    Repeated rows are placed each on their own; an empty table gives an empty
+    result.
     """
     n_rows = rows.count()
-    drawn = F.pmod(F.xxhash64(id_col), F.lit(n_shards)).cast("int")
-    votes = rows.where(F.col(group_col).isNotNull()).groupBy(F.col(group_col).alias("group"), drawn.alias("shard")).agg(F.count("*").alias("n"))
-    linked = votes.withColumn("_all", F.sum("n").over(Window.partitionBy("group"))).where("_all > 1").drop("_all")
+    drawn = F.pmod(F.xxhash64(id_col), F.lit(n_shards)).cast("int").alias("shard")
+    grouped = rows.where(F.col(group_col).isNotNull())
+    shared = grouped.groupBy(group_col).count().where("count > 1")
+    linked = grouped.join(shared, group_col).select("row", F.hex(group_col).alias("hub"), drawn)
+    if links is not None:
+        further = links.where("hub IS NOT NULL").select(F.col(id_col), F.concat(F.lit("link "), "hub").alias("hub")).distinct()
+        linked = linked.unionByName(grouped.join(further, id_col).select("row", "hub", drawn))
     first = [-(-s * n_rows // n_shards) for s in range(n_shards + 1)]
     quotas = [b - a for a, b in pairwise(first)]
-    gathered = materialize(gather(materialize(linked, "votes"), n_shards, n_rows), "gathered")
+    labels = propagate(materialize(linked, "links"), n_shards, n_rows)
+    # A group's rows end up together where most of them are: the final pass
+    # moves the ends of shards, not single rows.
+    votes = labels.join(rows.select("row", F.col(group_col).alias("group")), "row").groupBy("group", "shard").agg(F.count("*").alias("n"))
+    best = F.max(F.struct("n", F.xxhash64("group", "shard").alias("draw"), "shard"))["shard"]
+    gathered = materialize(votes.groupBy("group").agg(best.alias("shard"), F.sum("n").alias("n")), "gathered")
     votes = materialize(within_quotas(gathered, quotas), "homes")
     load = {r["shard"]: r["n"] for r in votes.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
     # Unlinked rows fill exactly the room that each shard has left.
@@ -154,12 +158,16 @@ def even_shards(rows: DataFrame, n_shards: int, id_col: str, group_col: str) ->
     return out.withColumn("shard", shard.cast("int")).withColumn("slot", F.col("rank") - start).drop("rank", "_label", "_home")
 
 
-def shard_documents(docs: DataFrame, n_shards: int = 40, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def shard_documents(
+    docs: DataFrame, n_shards: int = 40, id_col: str = "doc_id", text_col: str = "text", links: DataFrame | None = None
+) -> DataFrame:
     """Puts documents into shards of equal row counts, equal texts together.
 
-    Returns ``id_col``, ``size`` (UTF-8 bytes of the text and 16 more),
-    ``text_crc32``, ``shard`` and ``slot``.  A null text counts as empty bytes
-    and is linked with nothing.
+    ``links`` (``id_col`` and a text ``hub``) can name more that belongs
+    together, such as the pages of a host or near-duplicates.  Returns
+    ``id_col``, ``size`` (UTF-8 bytes of the text and 16 more), ``text_crc32``,
+    ``shard`` and ``slot``.  A null text counts as empty bytes and is linked
+    with nothing.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
@@ -167,5 +175,6 @@ def shard_documents(docs: DataFrame, n_shards: int = 40, id_col: str = "doc_id",
         (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
         F.unhex(F.md5(F.encode(F.col(text_col), "UTF-8"))).alias("_text"),
+        F.monotonically_increasing_id().alias("row"),
     )
-    return even_shards(materialize(rows, "sizes"), n_shards, id_col, "_text").drop("_text")
+    return even_shards(materialize(rows, "sizes"), n_shards, id_col, "_text", links).drop("_text", "row")
