@@ -1,6 +1,7 @@
 """Jobs and reports on small tables and on the smallest data folder."""
 
 import numpy as np
+import pytest
 from conftest import series
 
 from vitalspark.config import ForestConfig
@@ -58,3 +59,19 @@ def test_own_model_csv_readings_and_saved_scores(spark, data_root, tmp_path):
     metrics = jobs.q_evaluate_model(spark, "no-such-folder", scored_table=f"{tmp_path}/scored").first()
     assert 0 < metrics["recall"] <= 1
     assert jobs.q_explain_predictions(spark, "no-such-folder", scored_table=f"{tmp_path}/scored").count() > 0
+
+
+def test_audit_of_cleaned_readings(spark, tmp_path):
+    # One patient with a missing and an impossible value, one without any diastolic pressure.
+    hr = [80.0] * 10 + [300.0] + [80.0] * 9
+    one = series(spark, hr=hr, spo2=[97.0] * 5 + [None] + [97.0] * 14)
+    two = series(spark, dbp=[None] * 20, patient=2)
+    one.unionByName(two).write.parquet(f"{tmp_path}/vitals.parquet")
+    got = jobs.q_verify_cleaning(spark, str(tmp_path), out=f"{tmp_path}/audit").collect()
+    # Every reading of the second patient is flagged, so nothing is left to repair it from.
+    assert {tuple(r) for r in got} == {(c, 20, 50.0, 0) for c in ("heart_rate", "spo2", "sbp", "dbp")}
+    rate = spark.read.parquet(f"{tmp_path}/audit/artifact_rate").first()
+    # The gap, the jump and the way back.
+    assert tuple(rate) == (23, pytest.approx(57.5))
+    kept = {r["patient_id"]: (r["artifact_count"], r["warning"]) for r in spark.read.parquet(f"{tmp_path}/audit/signal_preservation").collect()}
+    assert kept == {1: (3, True), 2: (20, False)}
