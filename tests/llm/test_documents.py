@@ -309,3 +309,12 @@ def test_revealing_words_are_masked_in_the_whole_text(spark):
     got = {r["doc_id"]: r["text"] for r in privacy.sanitise(table(spark, texts)).collect()}
     assert not any("zebulon" in got[i].lower() for i in range(6))
     assert got[6] == texts[6] and "river" in got[0]
+
+
+def test_a_text_gets_only_revealing_terms_that_it_has(spark):
+    # Addresses and texts are made up for the test.
+    animals = ("zebra", "quagga")
+    texts = [f"{n} {a} ann{n}@firm.example.org {n}" for n in range(6) for a in animals]
+    docs = spark.createDataFrame(list(enumerate(texts)), "_key long, _text string")
+    got = {r["_key"]: {t["term"] for t in r["_terms"]} for r in privacy.revealing_terms(docs, privacy.Disclosure()).collect()}
+    assert got == {i: {animals[i % 2]} for i in range(12)}

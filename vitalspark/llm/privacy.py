@@ -145,29 +145,37 @@ def common_part(kind: Column, match: Column) -> Column:
     return F.concat_ws(":", kind, part.when(kind != "secret", F.substring(digits, 1, 6)))
 
 
+def words_of(text: str | Column) -> Column:
+    """The words of a text that may be terms, in lower case."""
+    return F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower)
+
+
 def neighbours(docs: DataFrame, reach: int) -> DataFrame:
     """One row for each word within ``reach`` of an entity: ``_key``, ``entity``
     (its common part), ``term`` and ``context``, a hash of what surrounds the entity.  An entity
-    without such words has one row with a null ``term``."""
-    entity = docs.select("_key", "_text", F.explode(entity_spans(F.col("_text"))).alias("s"))
+    without such words has one row with a null ``term``.  The first row of each
+    text also has ``words``, all its different words."""
+    entity = docs.select("_key", "_text", F.posexplode(entity_spans(F.col("_text"))).alias("_nth", "s"))
     # Texts are padded, so that a word at a window's edge is whole only if
     # another character stands on both its sides.
     padded = F.concat(F.lit(" "), "_text", F.lit(" "))
     left = F.greatest(F.lit(0), F.col("s.start") + 1 - reach)
     near = entity.select(
         "_key",
+        F.when(F.col("_nth") == 0, F.array_distinct(words_of("_text"))).alias("words"),
         common_part(F.col("s.kind"), F.col("s.match")).alias("entity"),
         F.substring(padded, left + 1, F.col("s.start") + 1 - left).alias("before"),
         F.substring(padded, F.col("s.end") + 2, F.lit(reach)).alias("after"),
     ).withColumn("context", F.xxhash64("before", "after"))
 
     terms = F.concat(*[F.regexp_extract_all(side, F.lit(TERM_INSIDE), F.lit(0)) for side in ("before", "after")])
-    return near.select("_key", "entity", "context", F.explode_outer(F.transform(terms, F.lower)).alias("term"))
+    near = near.select("_key", "entity", "context", "words", F.posexplode_outer(F.transform(terms, F.lower)).alias("_nth", "term"))
+    return near.withColumn("words", F.when(F.coalesce("_nth", F.lit(0)) == 0, F.col("words"))).drop("_nth")
 
 
 def revealing_terms(docs: DataFrame, limits: Disclosure) -> DataFrame:
-    """Per ``_key`` the words that disclose an entity of the text: ``_terms``
-    with ``term`` and ``match``, wherever in the text they stand.
+    """Per ``_key`` the words of the text that disclose an entity of it:
+    ``_terms`` with ``term`` and ``match``, wherever in the text they stand.
 
     With p(e) an entity's share of all words and p(e|t) the share of a word's
     occurrences that lie beside it, the word gives away
@@ -197,9 +205,12 @@ def revealing_terms(docs: DataFrame, limits: Disclosure) -> DataFrame:
         .where(F.col("disclosed") >= limits.generalise)
         .select("entity", "term", F.when(F.col("disclosed") >= limits.remove, "removed").otherwise("term").alias("match"))
     )
-    by_entity = judged.groupBy("entity").agg(F.collect_list(F.struct("term", "match")).alias("_of"))
+    # An entity may have more terms the larger the corpus is.  Each text looks up
+    # its own words, so it never gets terms that it doesn't have.
+    own = found.select("_key", F.explode("words").alias("term")).distinct()
     holders = found.select("_key", "entity").distinct()
-    return holders.join(materialize(by_entity, "judged"), "entity").groupBy("_key").agg(F.array_distinct(F.flatten(F.collect_list("_of"))).alias("_terms"))
+    present = own.join(materialize(judged, "judged"), "term").join(holders, ["_key", "entity"], "left_semi")
+    return present.groupBy("_key").agg(F.collect_set(F.struct("term", "match")).alias("_terms"))
 
 
 def term_spans(text: Column, terms: Column) -> Column:
@@ -216,8 +227,7 @@ def term_spans(text: Column, terms: Column) -> Column:
 
         return let(F.array_intersect(present, removed), lambda gone: F.transform(places, lambda s: span(s, gone)))
 
-    words = F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower)
-    return let(F.array_intersect(F.transform(terms, lambda t: t["term"]), words), search)
+    return let(F.array_intersect(F.transform(terms, lambda t: t["term"]), words_of(text)), search)
 
 
 def annotate(docs: DataFrame, limits: Disclosure = Disclosure(), text_col: str = "text") -> DataFrame:
