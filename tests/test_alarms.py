@@ -9,6 +9,7 @@ import pytest
 from conftest import T0, column, series
 
 from vitalspark.config import ForestConfig, SeriesSpec
+from vitalspark.operators import attribution
 from vitalspark.operators.attribution import explain_scores
 from vitalspark.operators.episodes import alert_episodes
 from vitalspark.operators.forest import params_frame, score_column
@@ -129,3 +130,11 @@ def test_alerts_with_and_without_bumps(spark):
     after = spark.createDataFrame([(1, i, r[4]) for i, r in enumerate(rows)], "patient_id bigint, seq bigint, should_alert boolean")
     got = {r["scenario"]: tuple(r)[1:] for r in alarms.compare_alerts(before, after).collect()}
     assert got == {"a": (4, 2, 2, 3, 2, 1, 1), "b": (1, 0, 0, 0, 0, 0, 0)}
+
+
+def test_long_paths_are_explained_without_a_list_of_cases(spark, forest, monkeypatch):
+    df = spark.createDataFrame([([9.0, 0.0, 3.0, -5.0, 7.0],), ([4.0, 2.0, 1.5, -1.0, 0.0],)], "features array<double>")
+    listed = explain_scores(df, forest).collect()
+    monkeypatch.setattr(attribution, "LISTED", 0)
+    for a, b in zip(listed, explain_scores(df, forest).collect(), strict=True):
+        assert a["contributions"] == pytest.approx(b["contributions"], abs=1e-12)

@@ -7,6 +7,9 @@ followed, a share of the rows where it is not.  Shapley's average over all sets
 of features equals an integral over how likely each other feature is followed.
 The integrand is a polynomial no longer than the path, so a few points of
 Gauss-Legendre quadrature give it exactly, without going through any sets.
+
+What a leaf adds depends only on which of its features are followed.  A path
+has few features, so all cases are worked out once per model and looked up.
 """
 
 from __future__ import annotations
@@ -21,19 +24,20 @@ from pyspark.sql import functions as F
 from vitalspark.sources.model_store import ForestModel
 
 # Readings explained at a time.
-ROWS = 128
+ROWS = 4096
+# Leaves with more features on their path have too many cases to list.
+LISTED = 10
 
 
-def leaf_paths(model: ForestModel) -> list[tuple[np.ndarray, ...]]:
-    """Per tree (length, feature, share, low, high) of the leaves.
+def leaf_paths(model: ForestModel) -> list[tuple[float, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(length, features, shares, lows, highs) of the leaves of all trees.
 
-    Rows are leaves and columns the features on the way to them: the share of
-    training rows that went this way at their splits, and the range of values
-    that follows it.  Shorter paths are filled up with a share of 1.
+    The arrays hold the features on the way to a leaf: the share of training
+    rows that went this way at their splits, and the range of values that
+    follows it.
     """
-    trees = []
+    leaves = []
     for feature, split, rows, length in zip(model.feature, model.split, model.rows, model.leaf_path, strict=True):
-        leaves = []
         for leaf in np.flatnonzero((feature < 0) & (rows > 0)):
             way: dict[int, list[float]] = {}
             node = int(leaf)
@@ -46,33 +50,49 @@ def leaf_paths(model: ForestModel) -> list[tuple[np.ndarray, ...]]:
                 else:
                     step[2] = min(step[2], split[above])
                 node = above
-            leaves.append((length[leaf], [(f, *step) for f, step in way.items()]))
-        most = max(1, *(len(way) for _, way in leaves))
-        filled = np.array([way + [(0, 1.0, -np.inf, np.inf)] * (most - len(way)) for _, way in leaves])
-        trees.append((np.array([n for n, _ in leaves]), filled[:, :, 0].astype(int), *np.moveaxis(filled[:, :, 1:], 2, 0)))
-    return trees
+            ranges = np.array(list(way.values())).reshape(-1, 3).T
+            leaves.append((float(length[leaf]), np.array(list(way), dtype=int), *ranges))
+    return leaves
 
 
-def explainer(trees: list[tuple[np.ndarray, ...]]):
+def explainer(leaves: list[tuple[float, np.ndarray, np.ndarray, np.ndarray, np.ndarray]], n_trees: int):
     """A function from scaled rows to (length without features, lengths with
     all, contributions).  It closes over plain arrays, like the scoring function."""
 
+    def effects(follows, share, length):
+        """What each feature (row) adds in each case (column)."""
+        share = share[:, None]
+        gain = follows - share
+        others = np.zeros(gain.shape)
+        points, weights = np.polynomial.legendre.leggauss(len(share) // 2 + 1)
+        for point, weight in zip((points + 1) / 2, weights / 2, strict=True):
+            each = share + point * gain
+            others += weight * np.divide(each.prod(axis=0), each, out=np.zeros(each.shape), where=each > 0)
+        return gain * others * length
+
+    def cases(share, length):
+        n = len(share)
+        return effects(np.arange(1 << n) >> np.arange(n)[:, None] & 1, share, length) if n <= LISTED else None
+
+    listed = [(*leaf, cases(leaf[2], leaf[0])) for leaf in leaves]
+    base = sum(length * share.prod() for length, _, share, _, _ in leaves) / n_trees
+
     def explained(x):
-        base, lengths, parts = 0.0, np.zeros(len(x)), np.zeros(x.shape)
-        for length, feature, share, low, high in trees:
-            value = x[:, feature]
-            follows = (value > low) & (value <= high)
-            gain = follows - share
-            others = np.zeros(gain.shape)
-            points, weights = np.polynomial.legendre.leggauss(feature.shape[1] // 2 + 1)
-            for point, weight in zip((points + 1) / 2, weights / 2, strict=True):
-                each = share + point * gain
-                others += weight * np.divide(each.prod(axis=2, keepdims=True), each, out=np.zeros(each.shape), where=each > 0)
-            part = (gain * others * length[:, None]).reshape(len(x), -1)
-            parts += part @ (feature.reshape(-1, 1) == np.arange(x.shape[1]))
-            base += float(length @ share.prod(axis=1))
-            lengths += follows.all(axis=2) @ length
-        return base / len(trees), lengths / len(trees), parts / len(trees)
+        columns = np.ascontiguousarray(x.T)
+        lengths, parts = np.zeros(len(x)), np.zeros(columns.shape)
+        for length, feature, share, low, high, table in listed:
+            follows = [(columns[f] > a) & (columns[f] <= b) for f, a, b in zip(feature, low, high, strict=True)]
+            if table is None:
+                found = effects(np.array(follows), share, length)
+            else:
+                case = np.zeros(len(x), dtype=np.int64)
+                for i, follow in enumerate(follows):
+                    case += follow.astype(np.int64) << i
+                found = (row.take(case) for row in table)
+            for f, part in zip(feature, found, strict=True):
+                parts[f] += part
+            lengths += length * np.logical_and.reduce(follows) if follows else length
+        return base, lengths / n_trees, parts.T / n_trees
 
     return explained
 
@@ -86,7 +106,7 @@ def explain_scores(df: DataFrame, model: ForestModel, features: str = "features"
     ``main_feature`` is the one with the lowest contribution, the first of
     equal ones.
     """
-    explained, mean, scale, size = explainer(leaf_paths(model)), model.mean, model.scale, ROWS
+    explained, mean, scale, size = explainer(leaf_paths(model), model.n_trees), model.mean, model.scale, ROWS
 
     @F.pandas_udf("base_length double, path_length double, contributions array<double>")
     def explain(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
