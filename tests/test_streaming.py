@@ -164,3 +164,12 @@ def test_single_stream_survives_restart(spark):
     out = read_stream_output(spark, f"{root}/out").collect()
     assert len(out) == 6
     assert len({(r.request_id, r.position) for r in out}) == 6
+
+
+def test_small_files_share_a_micro_batch(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for n in range(3):
+        spark.createDataFrame([(n, T, "/predict", json.dumps(_reading(7, n, 80.0)))], REQ).coalesce(1).write.mode("append").parquet(f"{root}/in")
+    stream_single(spark, f"{root}/in", _model(spark), f"{root}/out", f"{root}/ckpt").awaitTermination()
+    batches = spark.read.parquet(f"{root}/out/predictions").groupBy("batch_id").count().collect()
+    assert [(r["batch_id"], r["count"]) for r in batches] == [(0, 3)]
