@@ -103,3 +103,11 @@ def test_grouped_quantiles_with_binning(spark, monkeypatch):
         arr = np.array([v for k, v in rows if k == g])
         for q in (0.25, 0.5, 0.75):
             assert got[(g, q)] == pytest.approx(float(np.quantile(arr, q)), abs=1e-12)
+
+
+def test_a_filter_on_flags_scores_each_row_once(spark, capsys):
+    nodes = [(0, 1, 0, 0, 0.5, 4), (0, 2, 1, None, None, 1), (0, 3, 1, None, None, 3)]
+    m = model_store.load_model(*_tables(spark, nodes), "t")
+    df = spark.createDataFrame([([0.0, 9.0],), ([1.0, 9.0],)], "features array<double>")
+    add_scores(df, m).where("is_anomaly").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
