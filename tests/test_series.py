@@ -46,3 +46,9 @@ def test_forward_fill_with_backward(spark):
     spec = SeriesSpec(chunk_rows=2)
     out = forward_fill(chunked(df, spec), ["heart_rate"], spec, backward=True).drop(CHUNK)
     assert [r.heart_rate for r in out.orderBy("seq").collect()] == [1.0, 1.0, 1.0, 1.0, 4.0, 4.0]
+
+
+def test_filling_sorts_a_series_in_one_direction(spark, capsys):
+    spec = SeriesSpec(chunk_rows=2)
+    forward_fill(chunked(number_series(series(spark, hr=[None, 1.0]), spec), spec), ["heart_rate"], spec, backward=True).explain()
+    assert "DESC" not in capsys.readouterr().out
