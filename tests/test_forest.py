@@ -111,3 +111,12 @@ def test_a_filter_on_flags_scores_each_row_once(spark, capsys):
     df = spark.createDataFrame([([0.0, 9.0],), ([1.0, 9.0],)], "features array<double>")
     add_scores(df, m).where("is_anomaly").explain()
     assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
+def test_a_node_without_a_feature_ends_the_walk(spark):
+    # The left child has lost its feature, but the nodes below it are still there.
+    nodes = [(0, 1, 0, 0, 0.5, 4), (0, 2, 1, None, 0.2, 3), (0, 3, 1, None, None, 1), (0, 4, 2, 0, 0.1, 2), (0, 5, 2, None, None, 1), (0, 8, 3, None, None, 1), (0, 9, 3, None, None, 1)]
+    whole = model_store.load_model(*_tables(spark, nodes), "t")
+    cut = model_store.load_model(*_tables(spark, nodes[:3]), "t")
+    df = spark.createDataFrame([([0.0, 9.0],), ([1.0, 9.0],)], "features array<double>")
+    assert df.select(score_column(whole)).collect() == df.select(score_column(cut)).collect()

@@ -90,7 +90,9 @@ def explainer(leaves: list[tuple[float, np.ndarray, np.ndarray, np.ndarray, np.n
                     case += follow.astype(np.int64) << i
                 found = (row.take(case) for row in table)
             for f, part in zip(feature, found, strict=True):
-                parts[f] += part
+                # A node below one without a feature has no feature to credit.
+                if f >= 0:
+                    parts[f] += part
             lengths += length * np.logical_and.reduce(follows) if follows else length
         return base, lengths / n_trees, parts.T / n_trees
 
