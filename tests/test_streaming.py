@@ -1,12 +1,15 @@
 import json
 import tempfile
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pandas as pd
 
-from vitalspark.config import ForestConfig
+from vitalspark import session
+from vitalspark.config import FeatureConfig, ForestConfig
 from vitalspark.operators.forest import params_frame
 from vitalspark.plans import jobs
+from vitalspark.plans.service import score_batch_requests
 from vitalspark.sources import model_store
 from vitalspark.streaming.history import _history_step
 from vitalspark.streaming.scoring import read_stream_output, stream_single, stream_with_history
@@ -173,3 +176,15 @@ def test_small_files_share_a_micro_batch(spark):
     stream_single(spark, f"{root}/in", _model(spark), f"{root}/out", f"{root}/ckpt").awaitTermination()
     batches = spark.read.parquet(f"{root}/out/predictions").groupBy("batch_id").count().collect()
     assert [(r["batch_id"], r["count"]) for r in batches] == [(0, 3)]
+
+
+def test_batch_scoring_saves_only_the_parsed_requests(spark):
+    requests = spark.createDataFrame([(1, T, "/predict_batch", json.dumps({"vitals": [_reading(7, i, 80.0) for i in range(3)]}))], REQ)
+    model = replace(_model(spark), feature_names=tuple(FeatureConfig().names()))
+    saved = []
+    token = session._stages.set(saved)
+    try:
+        assert score_batch_requests(requests, model)[0].count() == 3
+    finally:
+        session._stages.reset(token)
+    assert len(saved) == 1
