@@ -107,3 +107,14 @@ def test_single_readings(spark, vitals, confidence, alert, level_ok):
         ]
     else:
         assert out.alert_reason is None
+
+
+def test_prediction_records_are_saved_compressed(spark, tmp_path):
+    # A made-up request.
+    body = json.dumps({"patient_id": 1, "heart_rate": 76, "spo2": 97, "sbp": 120, "dbp": 80})
+    folder, out = str(tmp_path), tmp_path / "records"
+    _requests(spark, [("/predict", body)]).write.parquet(f"{folder}/vital_requests.parquet")
+    model_store.save_model_tables(*_flat_tables(spark), folder, "v2")
+    assert jobs.q_format_predictions(spark, folder, out=str(out)).count() == 1
+    files = list(out.glob("part-*"))
+    assert files and all(f.name.endswith(".json.gz") for f in files)
