@@ -63,3 +63,9 @@ def test_remove_and_fill(spark):
 def test_unknown_method_raises(spark):
     with pytest.raises(ValueError):
         clean_signal(number_series(series(spark, hr=[80.0])), method="spline")
+
+
+def test_neighbours_on_both_sides_are_found_in_one_order(spark):
+    out = clean_interpolate(detect_artifacts(number_series(series(spark, hr=[80.0, None, 90.0]))))
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Window" in line and "seq" in line.split("], [")[-1] and "DESC" in line.split("], [")[-1]]
