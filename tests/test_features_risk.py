@@ -10,7 +10,7 @@ from vitalspark.config import SeriesSpec
 from vitalspark.operators.alerts import alert_reason, should_alert, simple_alert
 from vitalspark.operators.features import derived_indices, rolling_stats, zscore
 from vitalspark.operators.risk import anomaly_component, risk_level, rolling_slope
-from vitalspark.plans.batch import featurize, smooth_flags
+from vitalspark.plans.batch import featurize, flag_and_clean, smooth_flags
 from vitalspark.plans.series import number_series
 
 
@@ -117,3 +117,29 @@ def test_smoothing_matches_brute_force(spark, chunk):
         frame = flags[max(0, i - 29) : i + 1]
         want.append(sum(frame) / len(frame) > 0.5 if len(frame) >= 15 else f)
     assert got == want
+
+
+@pytest.mark.parametrize("batch", [7, 10000])
+def test_trailing_statistics_equal_those_of_windows(spark, batch):
+    gen = random.Random(3)
+    values = [None if gen.random() < 0.1 or 100 <= i < 170 else gen.uniform(40, 180) for i in range(400)]
+    df = series(spark, hr=values).union(series(spark, hr=values[:90], patient=2)).union(series(spark, hr=[None, 5.0], patient=3))
+    df = number_series(df)
+    names = [f"heart_rate_{k}_60s" for k in ("mean", "std", "min", "max")]
+    read = lambda out: sorted(out.select("patient_id", "seq", *names).collect(), key=lambda r: r[:2])
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
+    try:
+        got = read(rolling_stats(df, SeriesSpec(chunk_rows=64)))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert got == read(rolling_stats(df, SeriesSpec(bounded=True)))
+
+
+def test_narrow_features_keep_only_what_scoring_reads(spark):
+    rows = flag_and_clean(number_series(series(spark, hr=[80.0, 90.0, None, 85.0])), checkpoint=False)
+    wide, narrow = featurize(rows, checkpoint=False), featurize(rows, checkpoint=False, narrow=True)
+    left_out = {f"{v}_{k}" for v in ("heart_rate", "spo2", "sbp", "dbp") for k in ("min_60s", "max_60s", "cleaned")}
+    assert set(wide.columns) - set(narrow.columns) == left_out
+    key = lambda r: r["seq"]
+    assert sorted(wide.select(*narrow.columns).collect(), key=key) == sorted(narrow.collect(), key=key)

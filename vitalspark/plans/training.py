@@ -22,7 +22,7 @@ from vitalspark.sources.messages import SINGLE, parse_requests, validate_reading
 
 def model_features(spark, data_dir) -> DataFrame:
     """Saved readings with their model features; gaps are filled as for fitting."""
-    feats = impute_chunked(featurize(cleaned(spark, data_dir), risk=False), mode="fit").drop(CHUNK)
+    feats = impute_chunked(featurize(cleaned(spark, data_dir), risk=False, narrow=True), mode="fit").drop(CHUNK)
     return materialize(feats.select(*KEY, "timestamp", "scenario", "event_time_sec", "features"), "model-features")
 
 
@@ -231,7 +231,7 @@ def q_retrain_from_requests(spark, data_dir, contamination=0.05, smoothing_windo
     path = output_path(spark, out, "retrained")
     recordings, _, _ = recordings_from_requests(table(spark, data_dir, "vital_requests"))
     seen = clean_recordings(materialize(as_readings(recordings), "recordings"))
-    seen = threshold_anomalies(impute_chunked(featurize(seen, risk=False), mode="fit").drop(CHUNK))
+    seen = threshold_anomalies(impute_chunked(featurize(seen, risk=False, narrow=True), mode="fit").drop(CHUNK))
     training = materialize(seen.where(~F.col("statistical_anomaly")).select(*KEY, "features"), "training")
 
     models = {"served": model(spark, data_dir, "v2")}
