@@ -12,6 +12,7 @@ from vitalspark.operators.repair import (
     fill_gaps,
     interpolate_chunked,
 )
+from vitalspark.plans.batch import flag_and_clean
 from vitalspark.plans.series import chunked, number_series
 
 
@@ -69,3 +70,14 @@ def test_neighbours_on_both_sides_are_found_in_one_order(spark):
     out = clean_interpolate(detect_artifacts(number_series(series(spark, hr=[80.0, None, 90.0]))))
     plan = out._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Window" in line and "seq" in line.split("], [")[-1] and "DESC" in line.split("], [")[-1]]
+
+
+@pytest.mark.parametrize("chunk", [4, 16384])
+def test_rows_away_from_flags_skip_the_repair(spark, chunk):
+    vals = [300.0, 80.0, 80.0, 80.0, None, None, None, None, None, 86.0, 86.0, 86.0, 86.0, 86.0, None]
+    spec = SeriesSpec(chunk_rows=chunk)
+    df = number_series(series(spark, hr=vals), spec)
+    whole, parts = (flag_and_clean(df, spec, checkpoint=c) for c in (False, True))
+    assert sorted(whole.columns) == sorted(parts.columns)
+    assert column(parts, "heart_rate_cleaned") == column(whole, "heart_rate_cleaned")
+    assert "Union" in parts._jdf.queryExecution().optimizedPlan().toString()

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from conftest import T0, series
 from vitalspark.config import SeriesSpec
-from vitalspark.plans.series import CHUNK, chunked, forward_fill, nearest_present, number_series
+from vitalspark.plans.series import CHUNK, chunked, forward_fill, forward_fill_saved, nearest_present, number_series
+from vitalspark.session import materialize
 
 
 def test_seq_is_dense_and_ordered_across_buckets(spark):
@@ -52,3 +53,20 @@ def test_filling_sorts_a_series_in_one_direction(spark, capsys):
     spec = SeriesSpec(chunk_rows=2)
     forward_fill(chunked(number_series(series(spark, hr=[None, 1.0]), spec), spec), ["heart_rate"], spec, backward=True).explain()
     assert "DESC" not in capsys.readouterr().out
+
+
+def test_filling_a_saved_table_sorts_only_rows_around_gaps(spark):
+    # Gaps at both ends, across chunk edges and in a second column.
+    hr = [None, None, 3.0, None, None, None, None, 8.0] + [9.0] * 80 + [None]
+    spo2 = [90.0] * 20 + [None] + [91.0] * 68
+    for size in (4, 16384):
+        spec = SeriesSpec(chunk_rows=size)
+        df = materialize(chunked(number_series(series(spark, hr=hr, spo2=spo2), spec), spec))
+        for backward in (False, True):
+            fill = lambda f: f(df, ["heart_rate", "spo2"], spec, backward=backward)
+            found = fill(forward_fill_saved)
+            order = lambda rows: rows.select("seq", "heart_rate", "spo2").orderBy("seq").collect()
+            assert order(found) == order(fill(forward_fill))
+            saved = found.where("seq BETWEEN 25 AND 40")
+            assert saved.count() == 16
+            assert "Union" in found._jdf.queryExecution().optimizedPlan().toString()
