@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from vitalspark.config import FeatureConfig, ForestConfig
 from vitalspark.operators.forest import params_frame
 from vitalspark.plans import jobs
-from vitalspark.plans.service import format_predictions, score_single
+from vitalspark.plans.service import format_predictions, in_small_parts, score_single
 from vitalspark.sources import model_store
 from vitalspark.sources.messages import parse_requests, validate_readings
 
@@ -118,3 +118,11 @@ def test_prediction_records_are_saved_compressed(spark, tmp_path):
     assert jobs.q_format_predictions(spark, folder, out=str(out)).count() == 1
     files = list(out.glob("part-*"))
     assert files and all(f.name.endswith(".json.gz") for f in files)
+
+
+def test_parts_of_batch_scoring_stay_small_and_keep_requests_whole(spark):
+    rows = spark.range(4000).selectExpr("id div 10 AS request_id", "1L AS patient_id", "id % 10 AS position")
+    parts = in_small_parts(rows, readings=100).withColumn("part", F.spark_partition_id())
+    assert parts.rdd.getNumPartitions() == 41
+    assert parts.groupBy("request_id").agg(F.count_distinct("part").alias("n")).where("n > 1").count() == 0
+    assert parts.groupBy("part").count().agg(F.max("count")).first()[0] < 400
